@@ -1,0 +1,147 @@
+"""The arithmetic that topic-model tasks do on the posts of their own partition.
+
+``models`` maps a corpus to its rising term ids and a matrix with each term's probability in every
+topic. The corpus's models, one for each number of topics in ``ks``, lie side by side: in the
+columns of that matrix, and in the ``mass`` list of each post and term.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+
+# Tasks receive the functions of this module as code, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+# Posts are taken in slices of about this many vector entries, which bounds a task's memory.
+SLICE_ENTRIES = 16_384
+# Inference stops for a post when none of its shares moves by more than this.
+MIXTURE_TOLERANCE = 1e-12
+
+
+def divide_weights(
+    models: Broadcast, ks: Sequence[int], doc_smoothing: float, batches: Batches
+) -> Batches:
+    """The expectation step: divide every weight of every post among the topics.
+
+    Yields the posts with their new ``mass``, and then one row per term with the mass that it
+    received from this partition.
+    """
+    term_mass = {}
+    for corpus, posts in _slices(batches):
+        term_ids, probs = models.value[corpus]
+        lengths, rows, weights = _entries(posts, term_ids)
+        old_mass = as_matrix(posts["mass"], sum(ks))
+        new_mass = np.empty_like(old_mass)
+        if corpus not in term_mass:
+            term_mass[corpus] = np.zeros_like(probs)
+        for k, topics in _topic_columns(ks):
+            leaning = old_mass[:, topics] + doc_smoothing / k
+            parts = _divide(leaning, lengths, probs[rows, topics], weights)
+            new_mass[:, topics] = _sum_per_post(parts, lengths)
+            for column, part in zip(term_mass[corpus].T[topics], parts.T):
+                np.add.at(column, rows, part)
+        schema = posts.schema
+        yield posts.set_column(schema.get_field_index("mass"), "mass", _as_lists(new_mass))
+
+    for corpus, mass in term_mass.items():
+        term_ids, _ = models.value[corpus]
+        seen = np.flatnonzero(mass.any(axis=1))
+        columns = {
+            "corpus": pa.repeat(corpus, len(seen)).cast(schema.field("corpus").type),
+            "term_id": pa.array(term_ids[seen]),
+            "mass": _as_lists(mass[seen]),
+        }
+        blank = {field.name: pa.nulls(len(seen), field.type) for field in schema}
+        yield pa.RecordBatch.from_pydict(blank | columns)
+
+
+def best_mixtures(
+    models: Broadcast, ks: Sequence[int], doc_smoothing: float, batches: Batches
+) -> Batches:
+    """Yield every post once per ``k`` with its most probable ``mixture`` under fixed topics."""
+    no_model = np.zeros(1), np.zeros((1, sum(ks)))
+    for corpus, posts in _slices(batches):
+        term_ids, probs = models.value.get(corpus, no_model)
+        lengths, rows, weights = _entries(posts, term_ids)
+        kept = posts.drop_columns(["_term_ids", "_weights"])
+        for k, topics in _topic_columns(ks):
+            mixtures = _maximize(lengths, probs[rows, topics], weights, doc_smoothing / k)
+            numbered = kept.append_column("k", pa.array(np.full(len(posts), k, np.int32)))
+            yield numbered.append_column("mixture", _as_lists(mixtures))
+
+
+def _maximize(
+    lengths: np.ndarray, probs: np.ndarray, weights: np.ndarray, prior: float
+) -> np.ndarray:
+    """Iterate each post to its own fixed point, so that other posts cannot affect its result."""
+    n_posts, k = len(lengths), probs.shape[1]
+    owner = np.repeat(np.arange(n_posts), lengths)
+    moving = np.bincount(owner, weights * probs.any(axis=1), n_posts) > 0
+    mixtures = np.outer(moving, np.full(k, 1 / k))
+    active = np.arange(n_posts)
+    while moving.any():
+        if not moving.all():
+            entries = np.repeat(moving, lengths)
+            active, lengths = active[moving], lengths[moving]
+            probs, weights = probs[entries], weights[entries]
+        before = mixtures[active]
+        mass = _sum_per_post(_divide(before, lengths, probs, weights), lengths) + prior
+        mixtures[active] = after = mass / mass.sum(axis=1, keepdims=True)
+        moving = (np.abs(after - before) > MIXTURE_TOLERANCE).any(axis=1)
+    return mixtures
+
+
+def _divide(
+    leaning: np.ndarray, lengths: np.ndarray, probs: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Split each entry's weight in proportion to its post's leaning times the term's probability."""
+    parts = np.repeat(leaning, lengths, axis=0)
+    parts *= probs
+    total = np.einsum("ek->e", parts)
+    parts *= np.divide(weights, total, out=np.zeros_like(total), where=total > 0)[:, None]
+    return parts
+
+
+def _sum_per_post(parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every post must have at least one entry."""
+    return np.add.reduceat(parts, np.cumsum(lengths) - lengths)
+
+
+def _entries(posts: pa.RecordBatch, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Entries per post, and each entry's row in the model and weight; 0 for an unknown term."""
+    term_ids = posts["_term_ids"].flatten().to_numpy()
+    rows = np.searchsorted(known, term_ids).clip(max=len(known) - 1)
+    weights = posts["_weights"].flatten().to_numpy() * (known[rows] == term_ids)
+    return pc.list_value_length(posts["_term_ids"]).to_numpy(), rows, weights
+
+
+def _slices(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for corpus in pc.unique(batch["corpus"]):
+            posts = batch.filter(pc.equal(batch["corpus"], corpus))
+            entries = np.cumsum(pc.list_value_length(posts["_term_ids"]).to_numpy())
+            _, starts, sizes = np.unique(
+                entries // SLICE_ENTRIES, return_index=True, return_counts=True
+            )
+            for start, size in zip(starts, sizes):
+                yield corpus.as_py(), posts.slice(start, size)
+
+
+def _topic_columns(ks: Sequence[int]) -> list[tuple[int, slice]]:
+    return [(k, slice(end - k, end)) for k, end in zip(ks, np.cumsum(ks))]
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of ``width`` numbers as a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

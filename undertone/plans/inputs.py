@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from undertone.operators import features, preparation
 from undertone.sources.storage import stage
@@ -42,6 +43,11 @@ class Inputs:
         posts = preparation.drop_empty(self.posts())
         return preparation.prepare_posts(posts, self.table("stop_words"), self.table("lexicon"))
 
+    def saved_model(self, k: int) -> tuple[DataFrame, DataFrame]:
+        """The saved topics of that size, and the part of the saved vocabulary that they cover."""
+        topics = self.table("saved_topics").where(F.col("k") == k)
+        return topics, self.table("saved_terms").join(topics, ["corpus", "term_id"], "semi")
+
 
 @dataclass(frozen=True)
 class Corpora:

@@ -28,8 +28,10 @@ class TopicSettings:
     save_interval: int = 5
 
     def __post_init__(self) -> None:
-        if min(self.iterations, self.save_interval, self.doc_smoothing, self.term_smoothing) <= 0:
-            raise ValueError(f"Counts and smoothing must be positive: {self}")
+        if min(self.iterations, self.save_interval, self.doc_smoothing) <= 0:
+            raise ValueError(f"Counts and doc_smoothing must be positive: {self}")
+        if self.term_smoothing < 0:
+            raise ValueError(f"term_smoothing must not be negative: {self}")
 
 
 @dataclass(frozen=True)
