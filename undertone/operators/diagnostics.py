@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from undertone.columns import MODEL_KEY, TOPIC_KEY
 from undertone.functions.arrays import array_sum, bind, collect_in_order, dot
-from undertone.operators.ranking import top_n
+from undertone.operators.ranking import contenders, top_n
 from undertone.settings import TOP_TERMS
 
 # Weights of probability against lift, in percent: those that are ranked, and the one reported.
@@ -126,9 +126,10 @@ def term_relevance(
 ) -> DataFrame:
     """Each topic's ``n`` most relevant terms for each blend of probability and lift."""
     ranking = [*TOPIC_KEY, "lambda_pct"]
+    terms = measures.where("weight > 0").select(*TOPIC_KEY, "term_id", "log_prob", "log_lift")
+    scores = [relevance(percent / 100) for percent in lambda_percents]
     blended = (
-        measures.where(F.col("weight") > 0)
-        .select(*TOPIC_KEY, "term_id", "log_prob", "log_lift")
+        contenders(terms, TOPIC_KEY, scores, "term_id", n)
         .withColumn("lambda_pct", F.explode(F.lit(list(lambda_percents))))
         .withColumn("relevance", relevance(F.col("lambda_pct") / 100))
     )

@@ -1,16 +1,20 @@
 """Ranks and running totals over groups that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from undertone.operators.lookups import join_lookup
 from undertone.sources.storage import stage
 
 Order = Sequence[Column | str]
 
 # Up to this many rows per group, Spark cuts a ranking in every task before it shuffles.
 MAX_MAP_SIDE_LIMIT = 1000
+BUCKETS_PER_WINNER = 8
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -27,6 +31,27 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Order, n: int) -> DataF
     )
 
 
+def contenders(
+    rows: DataFrame, groups: Sequence[str], scores: Sequence[Column], row_id: str, n: int
+) -> DataFrame:
+    """Drop, without sorting, rows that are among a group's ``n`` highest for none of the scores.
+
+    Rows are hashed into buckets. At least ``n`` rows reach the ``n``-th highest of the buckets'
+    maxima, so no row below it can be among the best, and few others are above it.
+    """
+    names = [f"_bar_{number}" for number in range(len(scores))]
+    bucket = F.pmod(F.hash(row_id), F.lit(BUCKETS_PER_WINNER * n))
+    bars = (
+        rows.groupBy(*groups, bucket)
+        .agg(*[F.max(score).alias(name) for score, name in zip(scores, names)])
+        .groupBy(*groups)
+        .agg(*[F.get(F.sort_array(F.collect_list(c), asc=False), n - 1).alias(c) for c in names])
+    )
+    reached = [F.col(name).isNull() | (score >= F.col(name)) for score, name in zip(scores, names)]
+    barred = join_lookup(rows, stage(bars), groups, salt_by=row_id)
+    return barred.where(reduce(or_, reached)).select(*rows.columns)
+
+
 def totals_before(
     rows: DataFrame, groups: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -36,18 +36,21 @@ def divide_weights(
     for corpus, posts in _slices(batches):
         term_ids, probs = models.value[corpus]
         lengths, rows, weights = _entries(posts, term_ids)
+        present, places = np.unique(rows, return_inverse=True)
+        present_probs = probs[present]
         old_mass = as_matrix(posts["mass"], sum(ks))
-        new_mass = np.empty_like(old_mass)
-        if corpus not in term_mass:
-            term_mass[corpus] = np.zeros_like(probs)
+        by_post, by_term = [], []
         for k, topics in _topic_columns(ks):
             leaning = old_mass[:, topics] + doc_smoothing / k
-            parts = _divide(leaning, lengths, probs[rows, topics], weights)
-            new_mass[:, topics] = _sum_per_post(parts, lengths)
-            for column, part in zip(term_mass[corpus].T[topics], parts.T):
-                np.add.at(column, rows, part)
+            parts = _divide(leaning, lengths, present_probs[:, topics].take(places, 0), weights)
+            by_post.append(_sum_per_post(parts, lengths))
+            by_term += [np.bincount(places, part) for part in parts.T]
+        if corpus not in term_mass:
+            term_mass[corpus] = np.zeros(probs.shape)
+        term_mass[corpus][present] += np.transpose(by_term)
         schema = posts.schema
-        yield posts.set_column(schema.get_field_index("mass"), "mass", _as_lists(new_mass))
+        new_mass = _as_lists(np.hstack(by_post))
+        yield posts.set_column(schema.get_field_index("mass"), "mass", new_mass)
 
     for corpus, mass in term_mass.items():
         term_ids, _ = models.value[corpus]
