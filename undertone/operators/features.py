@@ -5,15 +5,19 @@ with ``vector_size``, rising ``term_ids`` and their ``weights``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from undertone.columns import POST_KEY, TERM_KEY
 from undertone.functions.text import bag_of_words
-from undertone.operators.lookups import join_lookup
+from undertone.operators.lookups import fits_broadcast, join_lookup
 from undertone.operators.ranking import top_n
 from undertone.sources.storage import stage
+from undertone.tasks.batches import by_corpus
+from undertone.tasks.vectors import count_terms
 
 VOCABULARY_SIZE = 262_144
 
@@ -34,10 +38,15 @@ def _once(array: str) -> Column:
 
 def term_statistics(posts: DataFrame) -> DataFrame:
     """``term_count`` and ``doc_freq``, the occurrences and the posts of every term of a corpus."""
+    # A post lists all its tokens and then its distinct ones, so that one aggregate counts both.
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "term")
+    is_token = F.col("place") < F.col("length")
     return (
-        posts.select("corpus", F.inline(bag_of_words(F.col("tokens"))))
+        posts.select("corpus", _once("tokens").alias("tokens"))
+        .withColumn("length", F.array_size("tokens"))
+        .select("corpus", "length", listed)
         .groupBy(*TERM_KEY)
-        .agg(F.sum("tf").alias("term_count"), F.count("*").alias("doc_freq"))
+        .agg(F.count_if(is_token).alias("term_count"), F.count_if(~is_token).alias("doc_freq"))
     )
 
 
@@ -69,34 +78,52 @@ def fit_vocabulary(
     )
 
 
-def weigh_terms(posts: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def weigh_terms(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per post and distinct token, with ``term``, ``term_id``, ``tf`` and ``tfidf``.
 
     ``term_id`` and ``tfidf`` are null for a token outside the vocabulary. A post without tokens
     has one row, whose ``term`` is null.
     """
-    terms = posts.select(*POST_KEY, *keep, F.inline_outer(bag_of_words(F.col("tokens"))))
+    terms = posts.select(*POST_KEY, F.inline_outer(bag_of_words(F.col("tokens"))))
     known = vocabulary.select(*TERM_KEY, "term_id", "idf")
     return join_lookup(terms, known, TERM_KEY, "left").select(
-        *POST_KEY, *keep, "term", "term_id", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
+        *POST_KEY, "term", "term_id", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 
 
 def vectorize(posts: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One TF-IDF vector per post, with the raw ``counts`` beside the ``weights``.
 
-    A post without vocabulary terms gets empty lists. The scalar columns in ``keep`` travel with
-    the vector, which spares joining them back.
+    A post without vocabulary terms gets empty lists. The columns in ``keep`` are passed through.
+    Vocabularies that fit a broadcast go to the posts, so that nothing is shuffled.
     """
+    terms = vocabulary.select(*TERM_KEY, "term_id", "idf")
+    columns = [*POST_KEY, *keep]
+    if not fits_broadcast(terms):
+        return posts.select(*columns).join(_vectorize_by_join(posts, terms), POST_KEY)
+    table = terms.toArrow().sort_by("term_id")
+    vocabularies = {corpus: rows.drop_columns("corpus") for corpus, rows in by_corpus([table])}
+    shipped = posts.sparkSession.sparkContext.broadcast(vocabularies)
+    vector = StructType.fromDDL(
+        f"vector_size int, term_ids array<{dict(terms.dtypes)['term_id']}>,"
+        " counts array<int>, weights array<double>"
+    )
+    return posts.select(*columns, F.col("tokens").alias("_tokens")).mapInArrow(
+        partial(count_terms, shipped, table.schema.empty_table()),
+        StructType([*posts.select(*columns).schema, *vector]),
+    )
+
+
+def _vectorize_by_join(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf", "tfidf"))
     packed = (
-        weigh_terms(posts, vocabulary, keep)
-        .groupBy(*POST_KEY, *keep)
+        weigh_terms(posts, vocabulary)
+        .groupBy(*POST_KEY)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    return join_lookup(packed, vocabulary_sizes(vocabulary), ["corpus"], "left").select(
+    sizes = vocabulary.groupBy("corpus").agg(F.count("*").cast("int").alias("n_terms"))
+    return join_lookup(packed, sizes, ["corpus"], "left").select(
         *POST_KEY,
-        *keep,
         F.coalesce("n_terms", F.lit(0)).alias("vector_size"),
         F.col("entries.term_id").alias("term_ids"),
         F.col("entries.tf").alias("counts"),
@@ -110,11 +137,6 @@ def vector_entries(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return vectors.select(*POST_KEY, *keep, entries.alias("term_id", "tf", "tfidf"))
 
 
-def vocabulary_sizes(vocabulary: DataFrame) -> DataFrame:
-    """``n_terms`` for each corpus that has any."""
-    return vocabulary.groupBy("corpus").agg(F.count("*").cast("int").alias("n_terms"))
-
-
 def append_mixture(vectors: DataFrame) -> DataFrame:
     """Extend each vector by its ``mixture``, whose entries take the slots after the last term."""
     size = F.col("vector_size")
@@ -168,17 +190,17 @@ def with_token_share(rows: DataFrame, frequencies: DataFrame, name: str) -> Data
     )
 
 
-def value_join_fanout(posts: DataFrame, vectors: DataFrame) -> DataFrame:
+def value_join_fanout(vectors: DataFrame) -> DataFrame:
     """Groups of posts with equal vectors, and the rows that joining them by value would make.
 
     Matching posts to vectors by token list, and those to mixtures by vector, turns n posts whose
     token lists occur m1, m2, ... times into n * (m1^2 + m2^2 + ...) rows. They are only counted.
+    ``vectors`` must have kept the posts' ``tokens``.
     """
     vector = ["corpus", "term_ids", "counts"]
     copies = F.col("copies").cast("decimal(19,0)")
     return (
-        vectors.join(posts.select(*POST_KEY, "tokens"), POST_KEY)
-        .groupBy(*vector, "tokens")
+        vectors.groupBy(*vector, "tokens")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .groupBy(*vector)
         .agg(

@@ -35,25 +35,26 @@ def join_lookup(
     A table too large to broadcast is copied once per salt, and the rows of each key are divided
     among the copies by their ``salt_by`` column. ``table`` is read twice, so stage a costly one.
     """
-    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, strings and arrays of numbers."""
-    row_bytes = sum(map(_field_bytes, table.schema.fields), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of numbers, strings and arrays of numbers is small enough to copy."""
+    row_bytes = " + ".join(map(_field_bytes, table.schema.fields))
+    total = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0]
+    return (total or 0) <= MAX_BROADCAST_BYTES
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
+        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return F.lit(8)
+        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+    return "8"
 
 
 def word_membership(posts: DataFrame, words: Column, listed: DataFrame) -> WordLookup:

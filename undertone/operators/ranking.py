@@ -60,32 +60,36 @@ def totals_before(
     return ranged.select(
         *rows.columns,
         *[
-            (F.col(name) + _sum_before(amount, in_range)).alias(name)
+            (F.col(name) + sum_before(amount, in_range)).alias(name)
             for name, amount in amounts.items()
         ],
     )
 
 
+def in_ranges(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Cut the ordered rows into ranges of similar size, and number them in ``_range``.
+
+    Spark samples the borders anew on every evaluation, so use the result once or stage it.
+    """
+    return rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+
+
+def sum_before(amount: Column, window: WindowSpec) -> Column:
+    """The sum of ``amount`` over the earlier rows of an ordered window, 0 in its first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
 def _split_into_ranges(
     rows: DataFrame, groups: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, WindowSpec]:
-    """Cut the ordered rows into ranges of similar size, each with the totals of earlier ranges.
-
-    Spark samples the borders anew on every evaluation, so the ranges are staged to fix them.
-    """
+    """The rows ``in_ranges``, each with the totals of its group's earlier ranges."""
     range_key = [*groups, "_range"]
-    ranged = stage(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = stage(in_ranges(rows, groups, order))
     ranges_of_group = Window.partitionBy(*groups).orderBy("_range")
     offsets = (
         ranged.groupBy(*range_key)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: _sum_before(F.col(name), ranges_of_group) for name in amounts})
+        .withColumns({name: sum_before(F.col(name), ranges_of_group) for name in amounts})
     )
     return ranged.join(offsets, range_key), Window.partitionBy(*range_key).orderBy(*order)
-
-
-def _sum_before(amount: Column, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

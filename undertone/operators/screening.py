@@ -1,0 +1,34 @@
+"""Finding the terms that an L1 penalty is certain to give no weight (El Ghaoui et al., 2012).
+
+A coefficient is 0 at the optimum if the slope of the loss along it is below the L1 penalty. No
+residual exceeds 1, so for a standardized feature found in ``d`` of ``n`` training posts that slope
+is at most ``sqrt(d / (n - d))``. Leaving such terms out does not change the optimum. In a large
+corpus they are most of the vocabulary, and so most of every gradient that a task sends.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def useful_terms(
+    vocabulary: DataFrame, training_sizes: DataFrame, l1_penalties: Sequence[float]
+) -> DataFrame:
+    """Each corpus's list ``n_useful``: per penalty, the ``term_id`` from which on no term matters.
+
+    ``training_sizes`` gives as ``n_training`` the fewest posts that any fit of a corpus will see.
+    """
+
+    def first_useless(penalty: float) -> Column:
+        posts_with = F.col("doc_freq")
+        may_matter = posts_with > penalty**2 * (F.col("n_training") - posts_with)
+        return F.coalesce(F.max(F.when(may_matter, F.col("last_id") + 1)), F.lit(0))
+
+    return (
+        vocabulary.groupBy("corpus", "doc_freq")
+        .agg(F.max("term_id").alias("last_id"))
+        .join(training_sizes, "corpus")
+        .groupBy("corpus")
+        .agg(F.array(*map(first_useless, l1_penalties)).alias("n_useful"))
+    )

@@ -44,7 +44,7 @@ def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and TF-IDF weight of every vocabulary term in every prepared post."""
-    return Corpora.fit(Inputs(spark, data_dir).prepared()).weights().drop("term")
+    return features.vector_entries(Corpora.fit(Inputs(spark, data_dir).prepared()).vectors())
 
 
 def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def split_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of posts with one vector, and the rows a join by value instead of by id would make."""
     corpora = Corpora.fit(Inputs(spark, data_dir).prepared())
-    return features.value_join_fanout(corpora.posts, corpora.vectors())
+    return features.value_join_fanout(corpora.vectors("tokens"))
 
 
 def attach_topics(spark: SparkSession, data_dir: str) -> DataFrame:

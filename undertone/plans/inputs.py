@@ -64,7 +64,3 @@ class Corpora:
     def vectors(self, *keep: str) -> DataFrame:
         """Every post's TF-IDF vector, beside the named columns of the post."""
         return features.vectorize(self.posts, self.vocabulary, keep)
-
-    def weights(self, *keep: str) -> DataFrame:
-        """One row per post and vocabulary term in it, beside the named columns of the post."""
-        return features.weigh_terms(self.posts, self.vocabulary, keep).dropna(subset="term_id")

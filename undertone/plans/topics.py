@@ -106,7 +106,7 @@ def choose_topic_count(
 def apply_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's posts' shares of the topics of their corpus's saved five-topic model."""
     vectors, saved = _under_saved_model(Inputs(spark, data_dir))
-    as_saved = TopicSettings(term_smoothing=0.0)
+    as_saved = TopicSettings(term_smoothing=0.0, tolerance=1e-12)
     mixed = topics.infer_mixtures(vectors, saved, [DEFAULT_TOPICS], settings=as_saved)
     return mixed.select(*POST_KEY, F.posexplode("mixture").alias("topic", "share"))
 

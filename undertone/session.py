@@ -11,15 +11,21 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column operation triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the deployment's own setting applies."""
-    builder = SparkSession.builder.appName("undertone").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("undertone")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_concurrently(

@@ -19,17 +19,19 @@ class TopicSettings:
 
     The symmetric priors are ``doc_smoothing / k + 1`` on a post's topics and ``term_smoothing + 1``
     on a topic's terms. Progress is written to shared storage every ``save_interval`` iterations.
+    Inferring a post's mixture ends when none of its shares moves by more than ``tolerance``.
     """
 
     iterations: int = 20
     seed: int = 1
     doc_smoothing: float = 50.0
     term_smoothing: float = 0.1
-    save_interval: int = 5
+    save_interval: int = 7
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
-        if min(self.iterations, self.save_interval, self.doc_smoothing) <= 0:
-            raise ValueError(f"Counts and doc_smoothing must be positive: {self}")
+        if min(self.iterations, self.save_interval, self.doc_smoothing, self.tolerance) <= 0:
+            raise ValueError(f"Counts, doc_smoothing and tolerance must be positive: {self}")
         if self.term_smoothing < 0:
             raise ValueError(f"term_smoothing must not be negative: {self}")
 
@@ -42,6 +44,10 @@ class ClassifierSettings:
     max_iter: int = 10
     l1_share: float = 0.5
 
+    @property
+    def l1_penalty(self) -> float:
+        return self.reg_param * self.l1_share
+
 
 def settings_grid(
     reg_params: Sequence[float], max_iters: Sequence[int], l1_shares: Sequence[float]

@@ -1,19 +1,14 @@
 """Starting stateful queries, and counting each delivery once."""
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Tasks receive the functions of this module as code, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from undertone.tasks.batches import drop_repeats
 
 # A repeat may come arbitrarily late, so state never expires. It has to live on disk, not the heap.
 STATE_SETTINGS = {
@@ -50,10 +45,5 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))
     keyed = stream.withColumn("_digest", digest)
-    thinned = keyed.mapInArrow(partial(_drop_repeats, "_digest"), keyed.schema)
+    thinned = keyed.mapInArrow(partial(drop_repeats, "_digest"), keyed.schema)
     return thinned.dropDuplicates(["_digest"]).drop("_digest")
-
-
-def _drop_repeats(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[column]), value_set=batch[column]))
