@@ -1,9 +1,16 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Running jobs, and comparing their results with expected rows and with DuckDB."""
 
 import math
+from dataclasses import dataclass
+from itertools import permutations
 
 import duckdb
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import Row, SparkSession
 
+from undertone.jobs import JOBS, stores_tables
 from undertone.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -20,12 +27,108 @@ DUCKDB_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class JobResult:
+    """What a job returned, and where it read and wrote."""
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    def __repr__(self):
+        return f"<{len(self.rows)} rows from {self.data_dir}>"
+
+    @property
+    def frame(self):
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+    def stored(self, table):
+        """A table that the job wrote."""
+        rows = self.spark.read.parquet(f"{self.output_dir}/{table}")
+        return rows.fillna("", "corpus").toPandas()
+
+    def query(self, sql):
+        """DuckDB's answer to SQL over the job's input tables."""
+        with connect(self.data_dir) as database:
+            return database.sql(sql).df()
+
+
+def run_job(spark, name, data_dir, output_dir):
+    job = JOBS[name]
+    frame = job(spark, data_dir, output_dir) if stores_tables(job) else job(spark, data_dir)
+    return JobResult(spark, data_dir, output_dir, frame.dtypes, frame.collect())
+
+
+def job_cases(names, datasets=("medium", "odd")):
+    """Run a test, which takes ``name``, ``data`` and ``result``, for each job on each dataset."""
+    cases = [
+        pytest.param(name, data, marks=pytest.mark.job(name, data))
+        for name in names
+        for data in datasets
+    ]
+    return pytest.mark.parametrize(("name", "data"), cases)
+
+
+def connect(data_dir):
+    """An in-process DuckDB with a view of each input table."""
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return database
+
+
+def posts_frame(spark, texts, corpus="c"):
+    """Raw posts whose ids are their positions."""
+    rows = [(corpus, doc_id, text) for doc_id, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "corpus string, doc_id long, text string")
+
+
+def tokens_frame(spark, token_lists, corpus="c"):
+    """Tokenized posts whose ids are their positions."""
+    rows = [(corpus, doc_id, tokens) for doc_id, tokens in enumerate(token_lists)]
+    return spark.createDataFrame(rows, "corpus string, doc_id long, tokens array<string>")
+
+
 def rows_of(frame, *columns):
     """A DataFrame's rows as sorted tuples."""
     selected = frame.select(*columns) if columns else frame
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+def assert_rows(frame, expected, tolerance=1e-9):
+    """Assert that a DataFrame holds the expected tuples, in any order."""
+    assert_same_rows(frame.collect(), expected, tolerance)
+
+
+def assert_same_rows(actual, expected, tolerance=1e-9):
+    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    for got, wanted in zip(actual, expected):
+        assert _close(got, wanted, tolerance), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_matches_sql(result, sql):
+    """Assert that a job's result has the columns, types and rows that DuckDB gives for the SQL."""
+    with connect(result.data_dir) as database:
+        answer = database.sql(sql)
+        columns = list(zip(answer.columns, map(str, answer.types)))
+        found = [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
+        assert found == columns, f"{found} != {columns}"
+        assert_same_rows(result.rows, answer.fetchall())
+
+
+def brute_force_auc(labels, probabilities):
+    """One-against-one AUC from a comparison of every two posts; None with under two classes."""
+    labels, probabilities = np.asarray(labels), np.asarray(probabilities)
+    shares = [
+        np.sign(probabilities[labels == a, a][:, None] - probabilities[labels == b, a]).mean()
+        for a, b in permutations(np.unique(labels), 2)
+    ]
+    return float(np.mean(shares) + 1) / 2 if shares else None
+
+
 def _sort_key(row):
     """Orders by the exact values first, so that floating-point noise cannot reorder rows."""
     exact = [(0,) if v is None or _is_inexact(v) else (1, v) for v in row]
@@ -47,22 +150,3 @@ def _close(actual, expected, tolerance):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     return actual == expected
-
-
-def assert_rows(frame, expected, tolerance=1e-9):
-    """Assert that a DataFrame holds the expected tuples, in any order."""
-    actual, expected = rows_of(frame), sorted(map(tuple, expected), key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        assert _close(got, wanted, tolerance), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
-
-
-def assert_matches_sql(frame, sql, data_dir, tolerance=1e-9):
-    """Assert that a DataFrame has the columns, types and rows that DuckDB gives for the SQL."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        result = database.sql(sql)
-        columns = list(zip(result.columns, map(str, result.types)))
-        assert [(name, DUCKDB_TYPES[kind]) for name, kind in frame.dtypes] == columns
-        assert_rows(frame, result.fetchall(), tolerance)

@@ -8,6 +8,10 @@ TOPIC_KEY = ["corpus", "k", "topic"]
 
 SENTIMENTS = ("negative", "neutral", "positive")
 
+# Names of the two lists of stop words: one filters raw words, the other tokens.
+WORD_LIST = "first"
+TOKEN_LIST = "second"
+
 # Names of the two feature sets: TF-IDF alone, and TF-IDF followed by the topic mixture.
 TFIDF = "tfidf"
 TOPICS = "topics"

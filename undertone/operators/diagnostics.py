@@ -15,6 +15,7 @@ from undertone.columns import MODEL_KEY, TOPIC_KEY
 from undertone.functions.arrays import array_sum, bind, collect_in_order, dot
 from undertone.operators.ranking import contenders, top_n
 from undertone.settings import TOP_TERMS
+from undertone.tasks.layout import place_topics
 
 # Weights of probability against lift, in percent: those that are ranked, and the one reported.
 LAMBDA_PERCENTS = tuple(range(0, 101, 10))
@@ -157,6 +158,13 @@ def nearest_distances(distances: DataFrame) -> DataFrame:
     )
 
 
+def topic_map(distances: DataFrame, prevalence: DataFrame) -> DataFrame:
+    """A point ``x, y`` for every topic, near those of similar topics, and its ``share`` if known."""
+    schema = "corpus string, k int, topic int, x double, y double"
+    points = distances.groupBy(*MODEL_KEY).applyInArrow(place_topics, schema)
+    return points.join(prevalence.select(*TOPIC_KEY, "share"), TOPIC_KEY, "left")
+
+
 def topic_separation(distances: DataFrame) -> DataFrame:
     """Rank a corpus's models by their two closest topics; rank 1 overlaps least."""
     closest = F.round("min_jsd", DIVERGENCE_DECIMALS)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.columns import POST_KEY, SENTIMENTS, TEXT_KEY
+from undertone.columns import POST_KEY, SENTIMENTS, TEXT_KEY, TOKEN_LIST, WORD_LIST
 from undertone.functions import text as T
 from undertone.functions.sentiment import count_by_sentiment, sentiment_label
 from undertone.operators.lookups import join_lookup, word_membership
@@ -17,9 +17,6 @@ from undertone.operators.ranking import top_n
 from undertone.operators.sentiment import label_polarity, score_polarity
 from undertone.sources.storage import stage
 
-WORD_LIST = "first"
-TOKEN_LIST = "second"
-
 
 def select_posts(records: DataFrame, text: str = "tweet", keep: Sequence[str] = ()) -> DataFrame:
     """Narrow records to ``corpus``, ``doc_id``, ``text`` and the columns in ``keep``."""

@@ -67,6 +67,12 @@ def topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.topic_distances(_saved_topics(Inputs(spark, data_dir)))
 
 
+def topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's topics as points with a size, to plot and see at a glance which overlap."""
+    prevalence = topic_prevalence(spark, data_dir)
+    return diagnostics.topic_map(topic_distances(spark, data_dir), prevalence)
+
+
 def topic_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's saved models, ranked by how far apart their two closest topics are."""
     return diagnostics.topic_separation(topic_distances(spark, data_dir))

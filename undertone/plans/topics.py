@@ -53,7 +53,9 @@ def write_topic_reports(
         "term_topic_shares": diagnostics.term_topic_shares(measures),
         "topic_distances": diagnostics.topic_distances(weighed),
     }
-    return results.write_all(tables, by=MODEL_KEY)
+    stored = results.write_all(tables, by=MODEL_KEY)
+    points = diagnostics.topic_map(stored["topic_distances"], stored["topic_prevalence"])
+    return {**stored, "topic_map": results.write("topic_map", points, by=MODEL_KEY)}
 
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -30,11 +33,13 @@ def unused_path(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Make a new folder that is removed when the application ends."""
-    folder = unused_path(spark, name)
+    """Make a new folder that is removed when the ``staging_scope`` or the application ends."""
+    scope = _SCOPE.get()
+    folder = f"{scope}/{name}-{uuid.uuid4().hex}" if scope else unused_path(spark, name)
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if not scope:
+        filesystem.deleteOnExit(path)
     return folder
 
 
@@ -47,10 +52,25 @@ def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
     finally:
         filesystem, path = _resolve(spark, folder)
         filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the ``with`` block when it ends. Store any results before that.
+
+    This keeps a long-lived application, such as a stream, from filling the shared folder.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet table that lasts for the application.
+    """Compute ``rows`` once and return them as a Parquet table in a ``scratch_folder``.
 
     This cuts the lineage as a checkpoint does, and later scans read only the columns they need.
     """

@@ -19,7 +19,7 @@ from undertone.operators import features, mixtures, preparation, scoring, sentim
 from undertone.operators.lookups import join_lookup
 from undertone.sources.batch_table import BatchTable
 from undertone.sources.csv_files import parse_time, unusable_records, usable_records
-from undertone.sources.storage import stage
+from undertone.sources.storage import stage, staging_scope
 from undertone.streaming.state import first_deliveries, start_query
 
 
@@ -215,8 +215,11 @@ class TopicModelFeed(Feed):
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         current = self.table.read(through=batch - 1) if batch else self.saved
-        current = current.where(F.col("k") == self.k)
-        vectors = stage(features.vectorize(changes, self.vocabulary))
+        with staging_scope(self.spark):
+            self.table.upsert(self._learn(current.where(F.col("k") == self.k), changes), batch)
+
+    def _learn(self, current: DataFrame, texts: DataFrame) -> DataFrame:
+        vectors = stage(features.vectorize(texts, self.vocabulary))
         learned = topics.expected_weights(vectors, current, self.k)
         fading = vectors.groupBy("corpus").agg(
             F.pow(0.5, F.count("*") / self.half_life).alias("retained")
@@ -226,9 +229,8 @@ class TopicModelFeed(Feed):
             F.coalesce("learned", F.array_repeat(F.lit(0.0), "k")),
             lambda old, new: F.coalesce("retained", F.lit(1.0)) * old + new,
         )
-        updated = (
+        return (
             current.join(learned.withColumnRenamed("weights", "learned"), list(self.key), "left")
             .join(fading, "corpus", "left")
             .select(*self.key, weights.alias("weights"))
         )
-        self.table.upsert(updated, batch)
