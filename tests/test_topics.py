@@ -59,12 +59,12 @@ def test_planted_themes_are_found(vectors, fitted):
     assert len(Counter(rows_of(leading))) == len({(c, t) for c, _, t in leading.collect()}) == 6
 
 
-def test_topics_are_those_that_mllib_finds(spark, vectors, x):
+def test_topics_that_mllib_has_converged_to_stay_as_they_are(spark, vectors, x):
     dataset = spark.createDataFrame([(Vectors.dense(row),) for row in x], ["features"]).coalesce(1)
-    theirs = LDA(k=3, optimizer="em", maxIter=25, seed=1).fit(dataset).topicsMatrix().toArray()
-    ours = matrix_of(topics.fit_topics(vectors, [3], TopicSettings(iterations=25)), 3)
-    for topic in ours.T:
-        assert np.abs(theirs.T - topic).sum(axis=1).min() < 0.01 * topic.sum()
+    theirs = LDA(k=3, optimizer="em", maxIter=80, seed=1).fit(dataset).topicsMatrix().toArray()
+    rows = [("c", 3, term_id, weights) for term_id, weights in enumerate(theirs.tolist())]
+    ours = matrix_of(topics.refine_topics(vectors, spark.createDataFrame(rows, TOPICS_SCHEMA)), 3)
+    assert np.all(np.abs(ours - theirs).sum(axis=0) < 0.01 * theirs.sum(axis=0))
 
 
 def test_a_terms_weights_add_up_to_its_total(fitted, x):

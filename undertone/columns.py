@@ -15,3 +15,8 @@ TOKEN_LIST = "second"
 # Names of the two feature sets: TF-IDF alone, and TF-IDF followed by the topic mixture.
 TFIDF = "tfidf"
 TOPICS = "topics"
+
+
+def quoted(name: str) -> str:
+    """A column name from outside, protected against being read as a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from undertone.columns import quoted
 from undertone.session import run_concurrently
 from undertone.sources.storage import unused_path
 
@@ -56,7 +57,8 @@ def result_folder(
 
 def read_by_corpus(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a table divided by corpus, with its columns in the order of ``schema``."""
-    return restore_corpus(spark.read.schema(schema).parquet(location)).select(*schema.names)
+    rows = restore_corpus(spark.read.schema(schema).parquet(location))
+    return rows.select(*map(quoted, schema.names))
 
 
 def restore_corpus(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from undertone.operators import diagnostics, features, scoring
 from undertone.plans.inputs import Inputs
 from undertone.settings import DEFAULT_TOPICS
 from undertone.sources.archive import unpack_files
-from undertone.sources.csv_files import stream_inbox
+from undertone.sources.csv_files import read_records, stream_inbox
 from undertone.sources.storage import stage, unused_path
 from undertone.sources.tables import SCHEMAS, spread
 from undertone.streaming import feeds
@@ -29,6 +29,8 @@ def stream_tweet_files(
     """Load CSV files as they arrive into a table that holds every record with text once."""
     feed = feeds.RecordFeed(spark, output_dir or unused_path(spark, "stream_tweet_files"))
     files = Inputs(spark, data_dir).table("tweet_files").dropna(subset="csv_text")
+    if files.isEmpty():
+        return feeds.timed_posts(read_records(spark, {}))
     for instalment in _instalments(files, _seconds("arrived_at")):
         feed.catch_up(stream_inbox(spark, unpack_files(instalment, f"{feed.folder}/inbox")))
     return feed.read()

@@ -71,14 +71,18 @@ class Feed(ABC):
         return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
 
 
+def timed_posts(records: DataFrame) -> DataFrame:
+    """The id, parsed ``created_at`` and ``tweet`` of the CSV records that have an id and text."""
+    with_text = preparation.drop_empty(usable_records(records), "tweet")
+    return with_text.select(*POST_KEY, parse_time(F.col("created_at")).alias("created_at"), "tweet")
+
+
 @dataclass
 class RecordFeed(Feed):
     """From CSV records: each record with text, once. Those with a bad id go to ``quarantine``."""
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        records = preparation.drop_empty(usable_records(stream), "tweet")
-        created_at = parse_time(F.col("created_at")).alias("created_at")
-        return first_deliveries(records.select(*POST_KEY, created_at, "tweet"), POST_KEY)
+        return first_deliveries(timed_posts(stream), POST_KEY)
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         quarantine = unusable_records(stream).writeStream.format("parquet")
