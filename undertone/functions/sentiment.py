@@ -21,7 +21,8 @@ SCORE_SUM = "decimal(28,13)"
 
 def lexicon_words(text: Column) -> Column:
     """The lowercased runs of letters and apostrophes in a text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}']+"), 0)
+    # Testing a-z first spares most letters the look-up of their Unicode category.
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}']+"), 0)
 
 
 def hit_values(words: Column, entry_of: Callable[[Column], Column]) -> Column:

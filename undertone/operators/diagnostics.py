@@ -122,15 +122,25 @@ def relevance(weight: Column | float) -> Column:
     return weight * F.col("log_prob") + (1 - weight) * F.col("log_lift")
 
 
+def shortlist(
+    measures: DataFrame, lambda_percents: Sequence[int] = LAMBDA_PERCENTS, n: int = TOP_TERMS
+) -> DataFrame:
+    """Thin ``term_measures`` out to little more than the rows that ``term_relevance`` ranks."""
+    scores = [relevance(percent / 100) for percent in lambda_percents]
+    return contenders(measures, TOPIC_KEY, scores, "term_id", n)
+
+
 def term_relevance(
     measures: DataFrame, lambda_percents: Sequence[int] = LAMBDA_PERCENTS, n: int = TOP_TERMS
 ) -> DataFrame:
-    """Each topic's ``n`` most relevant terms for each blend of probability and lift."""
+    """Each topic's ``n`` most relevant terms for each blend of probability and lift.
+
+    Every row is sorted once per blend, so give this the ``shortlist`` of a large model.
+    """
     ranking = [*TOPIC_KEY, "lambda_pct"]
-    terms = measures.where("weight > 0").select(*TOPIC_KEY, "term_id", "log_prob", "log_lift")
-    scores = [relevance(percent / 100) for percent in lambda_percents]
     blended = (
-        contenders(terms, TOPIC_KEY, scores, "term_id", n)
+        measures.where("weight > 0")
+        .select(*TOPIC_KEY, "term_id", "log_prob", "log_lift")
         .withColumn("lambda_pct", F.explode(F.lit(list(lambda_percents))))
         .withColumn("relevance", relevance(F.col("lambda_pct") / 100))
     )

@@ -45,7 +45,8 @@ def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved topic's 30 best words for eleven blends, from pure lift to pure probability."""
     inputs = Inputs(spark, data_dir)
-    ranked = diagnostics.term_relevance(diagnostics.term_measures(_weighed_topics(inputs)))
+    measures = diagnostics.term_measures(stage(_weighed_topics(inputs)))
+    ranked = diagnostics.term_relevance(diagnostics.shortlist(measures))
     return features.lookup_terms(ranked, inputs.table("saved_terms"))
 
 

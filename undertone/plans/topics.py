@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from undertone.columns import MODEL_KEY, POST_KEY, TOPIC_KEY
 from undertone.operators import diagnostics, features, mixtures, topics
 from undertone.plans.inputs import Corpora, Inputs
+from undertone.session import run_concurrently
 from undertone.settings import CLASSIFIER_TOPICS, DEFAULT_TOPICS, SWEEP_TOPICS, TopicSettings
 from undertone.sources.results import ResultFolder, result_folder
 from undertone.sources.storage import stage
@@ -44,18 +45,32 @@ def write_topic_reports(
     prevalence = stage(mixtures.topic_prevalence(mixtures.topic_totals(mixed, "doc_length")))
     weighed = stage(diagnostics.weigh_by_prevalence(diagnostics.normalize(fitted), prevalence))
     measures = diagnostics.term_measures(weighed)
-    top = diagnostics.top_terms(measures).select(*TOPIC_KEY, "rank", "term_id", "prob", "topic_share")
-    tables = {
-        "top_terms": features.lookup_terms(top, vocabulary),
-        "topic_prevalence": prevalence,
-        "term_relevance": features.lookup_terms(diagnostics.term_relevance(measures), vocabulary),
-        "term_saliency": features.lookup_terms(diagnostics.term_saliency(weighed), vocabulary),
-        "term_topic_shares": diagnostics.term_topic_shares(measures),
-        "topic_distances": diagnostics.topic_distances(weighed),
-    }
-    stored = results.write_all(tables, by=MODEL_KEY)
-    points = diagnostics.topic_map(stored["topic_distances"], stored["topic_prevalence"])
-    return {**stored, "topic_map": results.write("topic_map", points, by=MODEL_KEY)}
+
+    def write(**tables: DataFrame) -> dict[str, DataFrame]:
+        return results.write_all(tables, by=MODEL_KEY)
+
+    def rank_terms() -> dict[str, DataFrame]:
+        # One of the blends is probability alone, so the top terms are on the shortlist too.
+        best = stage(features.lookup_terms(diagnostics.shortlist(measures), vocabulary))
+        top = diagnostics.top_terms(best)
+        return write(
+            top_terms=top.select(*TOPIC_KEY, "rank", "term_id", "term", "prob", "topic_share"),
+            term_relevance=features.lookup_terms(diagnostics.term_relevance(best), vocabulary),
+        )
+
+    def divide_terms() -> dict[str, DataFrame]:
+        return write(
+            term_saliency=features.lookup_terms(diagnostics.term_saliency(weighed), vocabulary),
+            term_topic_shares=diagnostics.term_topic_shares(measures),
+        )
+
+    def compare_topics() -> dict[str, DataFrame]:
+        stored = write(topic_distances=diagnostics.topic_distances(weighed))
+        points = diagnostics.topic_map(stored["topic_distances"], prevalence)
+        return stored | write(topic_prevalence=prevalence, topic_map=points)
+
+    parts = run_concurrently(fitted.sparkSession, [rank_terms, divide_terms, compare_topics])
+    return {name: table for part in parts for name, table in part.items()}
 
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ from undertone.columns import MODEL_KEY, POST_KEY, TERM_KEY, TEXT_KEY, TOPIC_KEY
 from undertone.functions.sentiment import count_by_sentiment
 from undertone.operators import features, mixtures, preparation, scoring, sentiment, topics
 from undertone.operators.lookups import join_lookup
+from undertone.session import default_settings
 from undertone.sources.batch_table import BatchTable
 from undertone.sources.csv_files import parse_time, unusable_records, usable_records
 from undertone.sources.storage import stage, staging_scope
 from undertone.streaming.state import first_deliveries, start_query
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass
 class Feed(ABC):
@@ -47,13 +50,16 @@ class Feed(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, and stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        # Spark would start a task for every file of a batch, only to look up its size.
+        listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, listing):
+            queries = self.start(stream, availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

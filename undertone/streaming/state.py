@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from undertone.session import default_settings
 from undertone.tasks.batches import drop_repeats
 
 # A repeat may come arbitrarily late, so state never expires. It has to live on disk, not the heap.
@@ -26,15 +27,8 @@ def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery
 
     A query copies the session's settings as it starts, so they are put back at once.
     """
-    with _STARTING:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _STARTING, default_settings(spark, STATE_SETTINGS):
+        return writer.start()
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
