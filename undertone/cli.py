@@ -15,7 +15,7 @@ from undertone.settings import (
     TUNING_GRID,
     TopicSettings,
 )
-from undertone.sources.csv_files import CsvLayout
+from undertone.sources.csv_files import CsvLayout, read_header
 from undertone.sources.word_lists import english_lexicon, english_stop_words
 
 MAX_PRINTED_SCORES = 1000
@@ -33,12 +33,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     locations = dict(options.corpus)
-    first_location = next(iter(locations.values()))
+    header = read_header(spark, next(iter(locations.values())))
     read = spark.read.parquet
     study = Study(
         lexicon=read(options.lexicon) if options.lexicon else english_lexicon(spark),
         stop_words=read(options.stop_words) if options.stop_words else english_stop_words(spark),
-        layout=CsvLayout.from_header(spark, first_location, options.text_column, options.id_column),
+        layout=CsvLayout(header, options.text_column, options.id_column, options.strict_quotes),
         topic_counts=options.topics,
         classifier_topics=options.classifier_topics,
         topic_settings=TopicSettings(iterations=options.iterations, seed=options.seed),
@@ -90,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="folder for models, reports and scores")
     study.add_argument("--text-column", default="tweet", help="default: %(default)s")
     study.add_argument("--id-column", help="column of whole numbers; default: a hash of the text")
+    study.add_argument(
+        "--strict-quotes",
+        action="store_true",
+        help="fields with quotes are always quoted, so that many tasks can share a large file",
+    )
     study.add_argument("--lexicon", help="Parquet table (word, polarity, intensity)")
     study.add_argument("--stop-words", help="Parquet table (list_name, word)")
     study.add_argument("--topics", type=int, nargs="+", default=SWEEP_TOPICS, metavar="K")

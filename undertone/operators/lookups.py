@@ -42,6 +42,11 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A join side with evenly spread keys. If it is small, the other side need not be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of numbers, strings and arrays of numbers is small enough to copy."""
     row_bytes = " + ".join(map(_field_bytes, table.schema.fields))

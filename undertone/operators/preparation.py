@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from undertone.columns import POST_KEY, SENTIMENTS, TEXT_KEY, TOKEN_LIST, WORD_LIST
 from undertone.functions import text as T
 from undertone.functions.sentiment import count_by_sentiment, sentiment_label
-from undertone.operators.lookups import join_lookup, word_membership
+from undertone.operators.lookups import broadcast_if_small, join_lookup, word_membership
 from undertone.operators.ranking import top_n
 from undertone.operators.sentiment import label_polarity, score_polarity
 from undertone.sources.storage import stage
@@ -160,10 +160,19 @@ def label_conflicts(cleaned: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def merge_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The prepared posts in ``new`` that change ``stored``: unknown texts, and lower ids."""
-    known = stored.select(*TEXT_KEY, F.col("doc_id").alias("stored_id"))
+    """The prepared posts in ``new`` that change ``stored``: unknown texts, and lower ids.
+
+    Both ``stored`` and the result have a ``merge_action``, which tells what has become of a text
+    since the table began: ``kept``, ``replaced`` or ``inserted``. ``new`` should be staged. If it
+    is small, ``stored`` is scanned but not shuffled.
+    """
+    text_hash = F.xxhash64(*TEXT_KEY).alias("text_hash")
+    known = stored.select(*TEXT_KEY, F.col("doc_id").alias("stored_id"), "merge_action", text_hash)
+    concerned = known.join(broadcast_if_small(new.select(text_hash)), "text_hash", "semi")
+    is_original = F.col("merge_action").isin("kept", "replaced")
     return (
-        new.join(known, TEXT_KEY, "left")
+        new.join(concerned, TEXT_KEY, "left")
         .where(F.col("stored_id").isNull() | (F.col("doc_id") < F.col("stored_id")))
-        .select(*new.columns)
+        .withColumn("merge_action", F.when(is_original, "replaced").otherwise("inserted"))
+        .select(*new.columns, "merge_action")
     )

@@ -20,7 +20,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_corpus_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's 30 most frequent terms, with their share of its tokens."""
-    counts = term_frequencies(spark, data_dir)
+    counts = stage(term_frequencies(spark, data_dir))
     top = top_n(counts, ["corpus"], [F.desc("term_count"), "term"], TOP_TERMS)
     ranked = top.select("corpus", "rank", "term", "term_count")
     return features.with_token_share(ranked, counts, "share")
@@ -55,7 +55,7 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's count of every saved term. A corpus's shares add up to the vocabulary's coverage."""
     saved = Inputs(spark, data_dir).table("saved_terms").select("corpus", "term_id", "term")
-    counts = term_frequencies(spark, data_dir)
+    counts = stage(term_frequencies(spark, data_dir))
     aligned = features.with_term_counts(saved, counts)
     return features.with_token_share(aligned, counts, "token_share")
 

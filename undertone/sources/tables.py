@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "tweets": (
@@ -32,9 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if it has too few splits to keep half of them busy.
+    """Deal a scan's rows out to all cores if its splits would leave half of them idle.
 
     An input with enough splits is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= 2 * cores:
+        # A row group belongs to one split, however many it spans, and leaves the others empty.
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        busy = sum(sizes) / max(sizes, default=1)
+    return scan.repartition(cores) if busy <= cores / 2 else scan

@@ -1,28 +1,88 @@
-"""Writing a partition's archived CSV files into an inbox."""
+"""Writing CSV files into an inbox: whole ones from an archive, and pieces of large ones."""
 
+import io
 import re
+import string
 import uuid
 from collections.abc import Iterable
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Row
 
-EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
+from undertone.tasks.batches import Batches
 
-def write_files(inbox_uri: str, files: Iterable[Row]) -> None:
-    """Write rows ``(file_id, corpus, csv_text)`` under hidden names, and rename them when whole."""
-    filesystem, inbox = fs.FileSystem.from_uri(inbox_uri)
-    for file_id, corpus, csv_text in files:
-        folder = corpus_folder(inbox, corpus)
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
-        filesystem.create_dir(folder)
-        with filesystem.open_output_stream(hidden) as stream:
-            stream.write(csv_text.encode())
-        filesystem.move(hidden, f"{folder}/{file_id}.csv")
+EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+QUOTE = b'"'
 
 
 def corpus_folder(inbox: str, corpus: str) -> str:
     """A corpus's folder in an inbox, escaped so that Spark reads the same name back."""
     escaped = re.sub(r"[^\w\x80-\U0010ffff-]", lambda mark: f"%{ord(mark[0]):02X}", corpus)
     return f"{inbox}/corpus={escaped or EMPTY_PARTITION_VALUE}"
+
+
+def write_files(inbox_uri: str, files: Iterable[Row]) -> None:
+    """Write rows ``(file_id, corpus, csv_text)`` as files named after their ids."""
+    filesystem, inbox = _locate(inbox_uri)
+    for file_id, corpus, csv_text in files:
+        _publish(filesystem, corpus_folder(inbox, corpus), f"{file_id}.csv", csv_text.encode())
+
+
+def count_quotes(ranges: Batches) -> Batches:
+    """Add the number of ``quotes`` in the bytes from ``start`` to ``end`` of the file at ``uri``."""
+    for batch in ranges:
+        counts = []
+        for row in batch.to_pylist():
+            with _open(row["uri"]) as file:
+                counts.append(_read(file, row["start"], row["end"]).count(QUOTE))
+        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+
+
+def write_pieces(inbox_uri: str, ranges: Iterable[Row]) -> None:
+    """Write the records that start in each byte range, under the header and name of their file."""
+    filesystem, inbox = _locate(inbox_uri)
+    for row in ranges:
+        with _open(row.uri) as file:
+            header = _read(file, 0, _next_record(file, 0, 0))
+            start = _next_record(file, row.start, row.quotes_before)
+            end = _next_record(file, row.end, row.quotes_before + row.quotes)
+            content = header + _read(file, start, end)
+        folder = f"{corpus_folder(inbox, row.corpus)}/piece={row.piece}"
+        _publish(filesystem, folder, _locate(row.uri)[1].rpartition("/")[2], content)
+
+
+def _next_record(file: io.BufferedReader, position: int, quotes_before: int) -> int:
+    """Where the record after ``position`` starts: behind a line end that lies outside quotes."""
+    file.seek(position)
+    for line in file:
+        position += len(line)
+        quotes_before += line.count(QUOTE)
+        if quotes_before % 2 == 0 and line.strip():
+            break
+    return position
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop writes it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
+
+
+def _open(uri: str) -> io.BufferedReader:
+    filesystem, path = _locate(uri)
+    return io.BufferedReader(filesystem.open_input_file(path))
+
+
+def _read(file: io.BufferedReader, start: int, end: int) -> bytes:
+    file.seek(start)
+    return file.read(end - start)
+
+
+def _publish(filesystem: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    """A file gets its name only when it is whole, so no stream or retried task meets half of it."""
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(hidden) as stream:
+        stream.write(content)
+    filesystem.move(hidden, f"{folder}/{name}")
