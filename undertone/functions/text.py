@@ -46,7 +46,9 @@ def filter_words(
 
 def collapse_whitespace(text: Column, also: str = "") -> Column:
     """Replace each run of white space, or of the characters in ``also``, by one space and trim."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}{re.escape(also)}]+", " "))
+    gap = f"[{WHITESPACE}{re.escape(also)}]"
+    # Most gaps are a single space already, and the pattern passes over those.
+    return F.trim(F.regexp_replace(text, f"{gap}(?:{gap}+|(?<! ))", " "))
 
 
 def strip_punctuation(text: Column, marks: str = PUNCTUATION) -> Column:

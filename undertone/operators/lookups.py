@@ -16,7 +16,7 @@ from undertone.columns import POST_KEY
 MAX_BROADCAST_BYTES = 256 * 2**20
 MAX_INLINE_WORDS = 50_000
 SALTS = 32
-WORD_BUCKETS = 1024
+BUCKETS_PER_WORD = 2
 
 _ROW_OVERHEAD_BYTES = 48
 
@@ -82,19 +82,19 @@ def word_entries(posts: DataFrame, words: Column, table: DataFrame) -> WordLooku
     null. Spark searches a map from its start, so the table is inlined as many short maps, of which
     the word's hash picks one.
     """
-    few = _collect_if_few(table.select(_bucket(F.col("word")), "word", F.to_json("entry")))
+    few = _collect_if_few(table.select(F.hash("word"), "word", F.to_json("entry")))
     if few is None:
         return _join_entries(posts, words, table)
-    buckets = [{} for _ in range(WORD_BUCKETS)]
-    for bucket, word, entry in few:
-        buckets[bucket][word] = json.loads(entry)
+    buckets = [{} for _ in range(BUCKETS_PER_WORD * len(few) + 1)]
+    for word_hash, word, entry in few:
+        buckets[word_hash % len(buckets)][word] = json.loads(entry)
     schema = ArrayType(MapType(StringType(), table.schema["entry"].dataType))
     maps = F.from_json(F.lit(json.dumps(buckets)), schema)
-    return posts, lambda word: F.try_element_at(F.get(maps, _bucket(word)), word)
 
+    def entry_of(word: Column) -> Column:
+        return F.try_element_at(F.get(maps, F.pmod(F.hash(word), F.lit(len(buckets)))), word)
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
+    return posts, entry_of
 
 
 def _collect_if_few(table: DataFrame) -> list[Row] | None:
