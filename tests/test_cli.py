@@ -35,12 +35,14 @@ def test_study_of_files_without_ids(spark, tmp_path, capsys):
         ]
     )
     scores = spark.read.parquet(f"{tmp_path}/out/scores").collect()
-    assert [(row.corpus, row.n_posts, row.auc > 0.9) for row in scores] == [("north", 300, True)] * 2
+    assert [(row.corpus, row.n_posts) for row in scores] == [("north", 300)] * 2
+    assert min(row.auc for row in scores) > 0.9
     assert "topics" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["run", "nothing", "--data", "x"], ["study", "--corpus", "x", "--output", "y"]]
+    "arguments",
+    [[], ["run", "nothing", "--data", "x"], ["study", "--corpus", "x", "--output", "y"]],
 )
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):

@@ -16,7 +16,8 @@ SCHEMA = "run int, feature_set string, doc_id long, sentiment_index int, probabi
 
 def scores_frame(spark, labels, probabilities, feature_set="tfidf"):
     pairs = zip(np.asarray(labels).tolist(), np.asarray(probabilities).tolist())
-    return spark.createDataFrame([(0, feature_set, n, *pair) for n, pair in enumerate(pairs)], SCHEMA)
+    rows = [(0, feature_set, doc_id, *pair) for doc_id, pair in enumerate(pairs)]
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 def noisy_scores(labels, skill, draw):

@@ -19,7 +19,7 @@ from undertone.sources.word_lists import ENGLISH_STOP_WORDS, english_lexicon, en
 FRAGMENTS = [
     *[word for word, *_ in LEXICON],
     *["this", "This", "them", "not", "Never", "isn't", "isn’t", "http", "HTTP", "&", "#", "@", "'"],
-    *["ΟΔΟΣ", "İzmir", "ẞ", "𝐀𝐁", "🔥", "é", "7", "\n", "\t", "\x1c", "\x85", " ", "​"],
+    *["ΟΔΟΣ", "İzmir", "ẞ", "𝐀𝐁", "🔥", "é", "7", "\n", "\t", "\x1c", "\x85", " ", "\u200b"],
     *PUNCTUATION,
     *[" "] * 30,
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import dense_topics, planted
 from tests.support import assert_rows, rows_of, tokens_frame
-from undertone.operators import features, topics
+from undertone.operators import features, topic_groups, topic_iterations, topics
 from undertone.settings import TopicSettings
 from undertone.sources.storage import stage
 from undertone.tasks import topics as tasks
@@ -75,13 +75,15 @@ def test_a_terms_weights_add_up_to_its_total(fitted, x):
 def test_fit_follows_the_update_rule_for_shared_and_unshared_terms(vectors, x, monkeypatch):
     monkeypatch.setattr(tasks, "BLOCK_ENTRIES", 100)
     monkeypatch.setattr(tasks, "SHARD_ROWS", 16)
-    monkeypatch.setattr(topics, "MAX_UNMERGED_BYTES", 0)
+    monkeypatch.setattr(topic_iterations, "MAX_UNMERGED_BYTES", 0)
+    monkeypatch.setattr(topic_iterations, "MAX_MERGED_TASKS", 1)
     shared = (x > 0).sum(axis=0) > 1
     draws = np.ones((x.shape[1], 3))
     draws[shared] = np.random.default_rng([1, 3]).uniform(0.5, 1.5, (shared.sum(), 3))
     shares = (draws + 0.1) / (draws + 0.1).sum(axis=1, keepdims=True)
     expected, _ = dense_topics.iterate(x, x.sum(axis=0)[:, None] * shares, 5, x @ shares)
-    assert matrix_of(topics.fit_topics(vectors, [3], SHORT), 3) == pytest.approx(expected)
+    fitted = topics.fit_topics(stage(vectors.repartition(5)), [3], SHORT)
+    assert matrix_of(fitted, 3) == pytest.approx(expected)
 
 
 def test_fit_ignores_partitioning_other_corpora_and_other_sizes(vectors, fitted):
@@ -93,7 +95,7 @@ def test_corpora_that_do_not_fit_one_broadcast_take_turns(vectors, x, monkeypatc
     settings = TopicSettings(iterations=2)
     together = topics.fit_topics(vectors, [3], settings)
     mixed = topics.infer_mixtures(vectors, together, [3])
-    monkeypatch.setattr(topics, "MAX_MODEL_BYTES", 8 * 3 * (x.shape[1] + 10))
+    monkeypatch.setattr(topic_groups, "MAX_MODEL_BYTES", 8 * 3 * (x.shape[1] + 10))
     assert_rows(topics.fit_topics(vectors, [3], settings), together.collect())
     assert_rows(topics.infer_mixtures(vectors, together, [3]), mixed.collect())
     with pytest.raises(ValueError, match="too large"):
@@ -107,15 +109,14 @@ def test_refining_follows_the_update_rule_and_ignores_unknown_terms(vectors, x,
 
 def test_a_stopped_fit_goes_on_from_its_last_save(vectors, x, start, tmp_path, monkeypatch):
     steps = []
-    broadcast = topics._broadcast
 
     def stop_at_fourth_step(*arguments):
         steps.append(arguments)
         if len(steps) == 4:
             raise InterruptedError
-        return broadcast(*arguments)
+        return topic_groups.broadcast_models(*arguments)
 
-    monkeypatch.setattr(topics, "_broadcast", stop_at_fourth_step)
+    monkeypatch.setattr(topic_iterations, "broadcast_models", stop_at_fourth_step)
     with pytest.raises(InterruptedError):
         topics.refine_topics(vectors, start, SHORT, str(tmp_path))
     resumed = topics.refine_topics(vectors, start, SHORT, str(tmp_path))
@@ -129,13 +130,11 @@ def test_a_stopped_fit_goes_on_from_its_last_save(vectors, x, start, tmp_path, m
 
 
 def test_a_fit_survives_the_loss_of_its_cache(spark, vectors, x, start, monkeypatch):
-    broadcast = topics._broadcast
-
     def forget_everything(*arguments):
         spark.catalog.clearCache()
-        return broadcast(*arguments)
+        return topic_groups.broadcast_models(*arguments)
 
-    monkeypatch.setattr(topics, "_broadcast", forget_everything)
+    monkeypatch.setattr(topic_iterations, "broadcast_models", forget_everything)
     refined = topics.refine_topics(vectors, start, TopicSettings(iterations=5, save_interval=3))
     expected, _ = dense_topics.iterate(x[:, :70], matrix_of(start, 4), 5)
     assert matrix_of(refined, 4) == pytest.approx(expected)

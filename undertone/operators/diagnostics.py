@@ -169,7 +169,7 @@ def nearest_distances(distances: DataFrame) -> DataFrame:
 
 
 def topic_map(distances: DataFrame, prevalence: DataFrame) -> DataFrame:
-    """A point ``x, y`` for every topic, near those of similar topics, and its ``share`` if known."""
+    """A point ``x, y`` per topic, near those of similar topics, and its ``share`` if known."""
     schema = "corpus string, k int, topic int, x double, y double"
     points = distances.groupBy(*MODEL_KEY).applyInArrow(place_topics, schema)
     return points.join(prevalence.select(*TOPIC_KEY, "share"), TOPIC_KEY, "left")

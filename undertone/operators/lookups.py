@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField
 
-from undertone.columns import POST_KEY
+from undertone.columns import POST_KEY, quoted
 
+# Broadcasts of terms and models spare a skewed shuffle. Those of posts only spare an even one.
 MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_SMALL_SIDE_BYTES = 32 * 2**20
 MAX_INLINE_WORDS = 50_000
 SALTS = 32
 BUCKETS_PER_WORD = 2
@@ -44,21 +46,25 @@ def join_lookup(
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A join side with evenly spread keys. If it is small, the other side need not be shuffled."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if _measure_bytes(table) <= MAX_SMALL_SIDE_BYTES else table
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of numbers, strings and arrays of numbers is small enough to copy."""
+    """Measure whether a table of terms or corpora is small enough to copy to every executor."""
+    return _measure_bytes(table) <= MAX_BROADCAST_BYTES
+
+
+def _measure_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of numbers, strings and arrays of numbers."""
     row_bytes = " + ".join(map(_field_bytes, table.schema.fields))
-    total = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0]
-    return (total or 0) <= MAX_BROADCAST_BYTES
+    return table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0] or 0
 
 
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
+        return f"16 + coalesce(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+        return f"24 + 8 * coalesce(array_size({quoted(field.name)}), 0)"
     return "8"
 
 

@@ -67,7 +67,9 @@ def corpus_profile(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def frequent_terms(tokenized: DataFrame, support: float = 0.001, error: float = 0.0002) -> DataFrame:
+def frequent_terms(
+    tokenized: DataFrame, support: float = 0.001, error: float = 0.0002
+) -> DataFrame:
     """Terms with at least ``support`` of a corpus's tokens. Only sketches are shuffled.
 
     ``est_count`` is never too low, and too high by at most ``error`` of the tokens.

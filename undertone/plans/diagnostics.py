@@ -69,7 +69,7 @@ def topic_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's topics as points with a size, to plot and see at a glance which overlap."""
+    """Each saved model's topics as points with a size, to plot and see which overlap."""
     prevalence = topic_prevalence(spark, data_dir)
     return diagnostics.topic_map(topic_distances(spark, data_dir), prevalence)
 

@@ -11,7 +11,8 @@ mixtures AS (
     FROM logged_mixtures
 ),
 shares AS (
-    SELECT corpus, k, doc_id, logged_length, unnest(range(k))::INT AS topic, unnest(mixture) AS share
+    SELECT corpus, k, doc_id, logged_length,
+           unnest(range(k))::INT AS topic, unnest(mixture) AS share
     FROM mixtures WHERE valid
 ),
 prevalence AS (
@@ -94,7 +95,8 @@ TOPIC_DISTANCES = f"WITH {_TOPIC_STEPS} SELECT * FROM distances"
 TOPIC_SEPARATION = f"""
 WITH {_TOPIC_STEPS}
 SELECT corpus, k, min(jsd) AS min_jsd, avg(jsd) AS mean_jsd,
-       row_number() OVER (PARTITION BY corpus ORDER BY min(jsd)::DECIMAL(18, 12) DESC, k)::INT AS rank
+       row_number() OVER (PARTITION BY corpus
+                          ORDER BY min(jsd)::DECIMAL(18, 12) DESC, k)::INT AS rank
 FROM distances GROUP BY corpus, k"""
 
 TOPIC_MATCHES = f"""
@@ -160,7 +162,8 @@ FROM shares JOIN prepared USING (corpus, doc_id) QUALIFY rank <= 10"""
 TOPIC_REPORT = f"""
 WITH {TWEET_FEATURES}, {_MEASURE_STEPS}
 SELECT corpus, k, topic, m.rank, term_id, term, prob, topic_share, est_count,
-       coalesce(term_count, 0) AS term_count, 0.6 * log_prob + 0.4 * log_lift AS relevance, saliency,
+       coalesce(term_count, 0) AS term_count,
+       0.6 * log_prob + 0.4 * log_lift AS relevance, saliency,
        (SELECT min(jsd) FROM distances d
         WHERE d.corpus = m.corpus AND d.k = m.k AND m.topic IN (topic_a, topic_b)) AS nearest_jsd
 FROM measures m LEFT JOIN terms USING (corpus, term) WHERE m.rank <= 30"""

@@ -64,7 +64,8 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_gain_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC that topics add on the same posts, with its standard error to tell it from noise."""
-    return auc.auc_gain_error(metrics.pair_scores(_usable_scores(spark, data_dir), SETTING), SETTING)
+    pairs = metrics.pair_scores(_usable_scores(spark, data_dir), SETTING)
+    return auc.auc_gain_error(pairs, SETTING)
 
 
 def publish_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -66,7 +66,8 @@ means AS (
     FROM fold_f1 GROUP BY {_RUN}
 )
 SELECT * EXCLUDE (beaten),
-       row_number() OVER (PARTITION BY corpus, feature_set ORDER BY beaten, grid_point) = 1 AS chosen
+       row_number() OVER (PARTITION BY corpus, feature_set
+                          ORDER BY beaten, grid_point) = 1 AS chosen
 FROM means"""
 
 MULTICLASS_AUC = f"WITH {_SCORE_STEPS} SELECT * FROM run_auc"

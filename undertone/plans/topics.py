@@ -116,7 +116,8 @@ def choose_topic_count(
     fitted = TopicModels.fit(corpora.vectors(), SWEEP_TOPICS).topics
     results.write("vocabulary", corpora.vocabulary)
     stored = results.write("topics", fitted, by=MODEL_KEY)
-    ranked = diagnostics.topic_separation(diagnostics.topic_distances(diagnostics.normalize(stored)))
+    distances = diagnostics.topic_distances(diagnostics.normalize(stored))
+    ranked = diagnostics.topic_separation(distances)
     return ranked.withColumn("chosen", F.col("rank") == 1).drop("rank")
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undertone.operators.lookups import broadcast_if_small
 from undertone.sources.storage import finished_parts
 
 
@@ -42,13 +43,25 @@ class BatchTable:
         base = [batch for batch in self._snapshots() if batch <= changes[-1]][-1:]
         folders = [self._folder("snapshots", batch) for batch in base]
         folders += [self._folder("changes", b) for b in changes if not base or b > base[0]]
-        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(*folders)
-        columns = [name for name in rows.columns if name != "_batch"]
-        if not self.key or len(folders) == 1:
-            return rows.select(*columns)
-        values = F.struct(*[name for name in columns if name not in self.key])
+        oldest, *later = folders
+        if not self.key or not later:
+            return self._scan(folders).drop("_batch")
+        # The oldest folder is most of the table. It is not shuffled while the changes are few.
+        replaced = broadcast_if_small(self._scan(later).select(*self.key))
+        rows = self._scan([oldest])
+        same_key = [rows[name].eqNullSafe(replaced[name]) for name in self.key]
+        return rows.join(replaced, same_key, "anti").unionByName(self._newest(later)).drop("_batch")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*folders)
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders)
+        if len(folders) == 1:
+            return rows
+        values = F.struct(*[name for name in rows.columns if name not in self.key])
         newest = rows.groupBy(*self.key).agg(F.max_by(values, "_batch").alias("_newest"))
-        return newest.select(*self.key, "_newest.*").select(*columns)
+        return newest.select(*self.key, "_newest.*")
 
     def _snapshots(self) -> list[int]:
         return finished_parts(self.spark, f"{self.path}/snapshots", "batch")

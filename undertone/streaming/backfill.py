@@ -52,7 +52,8 @@ def stream_sentiment_hourly(
     """Keep each corpus's posts per sentiment and hour current; late posts count in their hour."""
     inputs = Inputs(spark, data_dir)
     folder = output_dir or unused_path(spark, "stream_sentiment_hourly")
-    return _deliver_tweets(inputs, feeds.HourlySentimentFeed(spark, folder, inputs.table("lexicon")))
+    feed = feeds.HourlySentimentFeed(spark, folder, inputs.table("lexicon"))
+    return _deliver_tweets(inputs, feed)
 
 
 def stream_term_statistics(

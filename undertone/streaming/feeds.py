@@ -149,7 +149,7 @@ class TermStatisticsFeed(Feed):
     stop_words: DataFrame
 
     key = TERM_KEY
-    # Every text is given this term, so that its frequency is the number of texts. No token is empty.
+    # Every text gets this term, so that its frequency is the number of texts. No token is empty.
     EVERY_TEXT = ""
 
     def _changes(self, stream: DataFrame) -> DataFrame:

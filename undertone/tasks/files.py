@@ -31,7 +31,7 @@ def write_files(inbox_uri: str, files: Iterable[Row]) -> None:
 
 
 def count_quotes(ranges: Batches) -> Batches:
-    """Add the number of ``quotes`` in the bytes from ``start`` to ``end`` of the file at ``uri``."""
+    """Count the ``quotes`` in the bytes from ``start`` to ``end`` of the file at ``uri``."""
     for batch in ranges:
         counts = []
         for row in batch.to_pylist():
