@@ -29,7 +29,7 @@ TEXTS = {
         "rally tonight\nhttps://example.com",
         "HTTP://X.CO jobs &amp; taxes",
         "#Vote2020 @some_user really? #### @@@@ #...",
-        "mail ballots count​here\x1fagain\x85",
+        "mail\u00a0ballots\u2003count\u200bhere\x1fagain\x85",
         ".... ----",
         "good rally #vote2020",
         "not good rally #vote2020",
@@ -37,7 +37,7 @@ TEXTS = {
         "isn't very good, never truly awful",
         "fine nice poor",
         "extremely great and truly great, but meh",
-        "🔥🔥🔥🔥 🔥🔥 голос 投票投票 ￿end",
+        "🔥🔥🔥🔥 🔥🔥 голос 投票投票 \uffffend",
         'say "hello", back\\slash',
         " ".join(["awful taxes"] * 1500),
         "   ",
@@ -80,14 +80,14 @@ def _record(doc_id, text, created_at="2024-03-10 02:15:00"):
 CSV_FILES = [
     (MAIN, "\n".join([HEADER, _record(900, '"good\nrally, again"'), "", _record(901, "bad jobs")])),
     (MAIN, "\n".join([HEADER, _record(900, '"good\nrally, again"'), _record(901, "bad jobs"), ""])),
-    (MAIN, "\r\n".join([HEADER, _record(902, '"say ""hi"", ok\n\nnow\\"'), "", _record(903, '""')])),
+    (MAIN, "\r\n".join([HEADER, _record(902, '"say ""hi"",\n\nnow\\"'), "", _record(903, '""')])),
     (MAIN, "\r\n".join([HEADER, _record(1, "not good rally #vote2020"), _record(904, "mail"), ""])),
     (
         MAIN,
         "\n".join(
             [
                 HEADER,
-                *[_record(bad_id, "lost words") for bad_id in ("", "x1", "-5", " 7", "١٢", "9" * 19)],
+                *[_record(bad, "lost words") for bad in ("", "x1", "-5", " 7", "١٢", "9" * 19)],
                 _record("0905", "  padded  text ", "2024-02-30 10:00:00"),
                 _record(906, "rally tonight", "2024-03-10T10:00:00") + ",extra,fields",
                 _record(907, "#hashtag first", "2024-03-10 10:00:60"),
@@ -99,6 +99,12 @@ CSV_FILES = [
             ]
         ),
     ),
+    *[
+        (MAIN, HEADER + "".join(end + _record(911, '"mixed\nendings"') for end in ends))
+        for ends in (["\n", "\r\n\r\n", "\n"], ["\r\n", "\n\n", "\r\n"])
+    ],
+    (MAIN, "\n".join([HEADER, " ", '""', _record(912, "nul\0byte", "0000-01-01 00:00:00")])),
+    (MAIN, "\r\n".join([HEADER, '913,,,,"ends in ""quotes"""', '914,,,,"""\n"', "915", ""])),
     (MAIN, HEADER),
     (MAIN, ""),
     (MARKED, "\n".join([HEADER, _record(920, "great rally"), _record(921, "awful crowd")])),
@@ -113,6 +119,7 @@ SAVED_TERMS = [
         (term_id, MAIN, term, 0.5 + term_id % 3)
         for term_id, term in zip((0, 1, 2, 5, 2**40), ("vote", "rally", "taxes", "gone", "good"))
     ],
+    (3, MAIN, "", 1.0),
     (0, MARKED, "rally", 1.0),
     (1, MARKED, "great", 2.0),
     (0, "retired", "vote", 1.0),
@@ -129,6 +136,7 @@ SAVED_TOPICS = [
     (1, MARKED, 3, [1.0, 2.0, 3.0]),
     (0, "retired", 5, [1.0, 2.0, 3.0, 4.0, 5.0]),
     (0, SILENT, 5, [1.0] * 5),
+    (0, NUMERIC, 5, [1.0] * 5),
 ]
 
 SAVED_CLASSIFIER = [
@@ -136,6 +144,7 @@ SAVED_CLASSIFIER = [
     (MAIN, "negative", 2, 3.0),
     (MAIN, "positive", None, 0.125),
     (MAIN, "positive", 2**40, 1.5),
+    (MAIN, "positive", 3, 9.0),
     (MAIN, "positive", 77, 9.0),
     (MAIN, "sarcastic", 0, 9.0),
     (MARKED, "neutral", 0, 0.5),
@@ -165,7 +174,8 @@ LOGGED_MIXTURES = [
 
 
 def _logged_scores():
-    levels = [[0.7, 0.2, 0.1], [0.3, 0.4, 0.3], [0.29, 0.57, 0.14], [0.0, 0.0, 1.0], [0.5, 0.5, 0.0]]
+    levels = [[0.7, 0.2, 0.1], [0.3, 0.4, 0.3], [0.29, 0.57, 0.14], [0.0, 0.0, 1.0]]
+    levels.append([0.5, 0.5, 0.0])
     rows = [
         (doc_id, MAIN, name, point, doc_id % 2, doc_id % 3, levels[(doc_id * step + point) % 5])
         for name, step, n_posts in (("tfidf", 1, 11), ("topics", 2, 13), ("Topics", 3, 4))

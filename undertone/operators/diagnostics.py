@@ -52,9 +52,9 @@ def topic_terms(normalized: DataFrame) -> DataFrame:
     )
 
 
-def top_terms(terms: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+def top_terms(terms: DataFrame, n: int = TOP_TERMS, by: str = "weight") -> DataFrame:
     """The ``n`` heaviest of each topic's rows in ``topic_terms`` or ``term_measures``."""
-    return top_n(terms, TOPIC_KEY, [F.desc("weight"), "term_id"], n)
+    return top_n(terms, TOPIC_KEY, [F.desc(by), "term_id"], n)
 
 
 def weigh_by_prevalence(normalized: DataFrame, prevalence: DataFrame) -> DataFrame:
@@ -175,9 +175,12 @@ def topic_map(distances: DataFrame, prevalence: DataFrame) -> DataFrame:
     return points.join(prevalence.select(*TOPIC_KEY, "share"), TOPIC_KEY, "left")
 
 
-def topic_separation(distances: DataFrame) -> DataFrame:
-    """Rank a corpus's models by their two closest topics; rank 1 overlaps least."""
-    closest = F.round("min_jsd", DIVERGENCE_DECIMALS)
+def topic_separation(distances: DataFrame, decimals: int | None = DIVERGENCE_DECIMALS) -> DataFrame:
+    """Rank a corpus's models by their two closest topics; rank 1 overlaps least.
+
+    Divergences are compared to this many ``decimals``, or without them as they are reported.
+    """
+    closest = F.col("min_jsd") if decimals is None else F.round("min_jsd", decimals)
     best_first = Window.partitionBy("corpus").orderBy(closest.desc(), "k")
     return (
         distances.groupBy(*MODEL_KEY)

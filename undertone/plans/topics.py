@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from undertone.columns import MODEL_KEY, POST_KEY, TOPIC_KEY
 from undertone.operators import diagnostics, features, mixtures, topics
+from undertone.operators.lookups import join_lookup
 from undertone.plans.inputs import Corpora, Inputs
 from undertone.session import run_concurrently
 from undertone.settings import CLASSIFIER_TOPICS, DEFAULT_TOPICS, SWEEP_TOPICS, TopicSettings
@@ -52,7 +53,7 @@ def write_topic_reports(
     def rank_terms() -> dict[str, DataFrame]:
         # One of the blends is probability alone, so the top terms are on the shortlist too.
         best = stage(features.lookup_terms(diagnostics.shortlist(measures), vocabulary))
-        top = diagnostics.top_terms(best)
+        top = diagnostics.top_terms(best, by="prob")
         return write(
             top_terms=top.select(*TOPIC_KEY, "rank", "term_id", "term", "prob", "topic_share"),
             term_relevance=features.lookup_terms(diagnostics.term_relevance(best), vocabulary),
@@ -117,7 +118,7 @@ def choose_topic_count(
     results.write("vocabulary", corpora.vocabulary)
     stored = results.write("topics", fitted, by=MODEL_KEY)
     distances = diagnostics.topic_distances(diagnostics.normalize(stored))
-    ranked = diagnostics.topic_separation(distances)
+    ranked = diagnostics.topic_separation(distances, decimals=None)
     return ranked.withColumn("chosen", F.col("rank") == 1).drop("rank")
 
 
@@ -150,7 +151,7 @@ def resume_topic_fit(
 
 
 def _under_saved_model(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The saved five-topic models, after the vectors that their corpora's posts have under them."""
+    """The vectors of the posts that a saved five-topic model applies to, and those models."""
     saved, vocabulary = inputs.saved_model(DEFAULT_TOPICS)
-    vectors = features.vectorize(inputs.prepared(), vocabulary)
-    return vectors.where(F.col("vector_size") > 0), saved
+    posts = join_lookup(inputs.prepared(), saved.select("corpus").distinct(), ["corpus"], "semi")
+    return features.vectorize(posts, vocabulary), saved

@@ -10,6 +10,7 @@ STREAM_TWEET_FILES = rf"""
 WITH {FILE_RECORDS}
 SELECT DISTINCT corpus, doc_id,
        CASE WHEN regexp_full_match(created_at, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
+                 AND created_at >= '0001'
             THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S') END AS created_at,
        tweet
 FROM ingested WHERE tweet IS NOT NULL"""
