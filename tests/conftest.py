@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
+from tests.random_tables import RandomTables
 from tests.support import run_job
 from undertone.session import build_session
 from undertone.sources.tables import read_table
@@ -31,11 +32,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
-    """Folders of input tables: two of generated data, one of edge cases and one without rows."""
+    """Folders of input tables: two realistic ones, and three that the tests build."""
     return {
         "small": f"{os.environ['TEST_DATA_DIR']}/sf0.001",
         "medium": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
+        "random": write_tables(tmp_path_factory.mktemp("random"), RandomTables(seed=1).rows),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

@@ -61,7 +61,7 @@ def run_job(spark, name, data_dir, output_dir):
     return JobResult(spark, data_dir, output_dir, frame.dtypes, frame.collect())
 
 
-def job_cases(names, datasets=("medium", "odd")):
+def job_cases(names, datasets=("medium", "odd", "random")):
     """Run a test, which takes ``name``, ``data`` and ``result``, for each job on each dataset."""
     cases = [
         pytest.param(name, data, marks=pytest.mark.job(name, data))
