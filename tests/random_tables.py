@@ -31,7 +31,8 @@ class RandomTables:
         }
         for number in range(n_corpora):
             corpus = f"corpus {number}"
-            texts = [self._text() for _ in range(8)]
+            texts = [self._text() for _ in range(6)]
+            texts += [" ".join(reversed(text.split(" "))) for text in texts[:3]]
             doc_ids = [next(self.ids) for _ in range(self._size())]
             self._add("tweets", self._tweets(corpus, doc_ids, texts), repeats=True)
             self._add("tweet_files", self._files(corpus, texts))

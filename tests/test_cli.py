@@ -26,7 +26,7 @@ def test_a_job_stores_or_shows_its_result(spark, data_dirs, tmp_path, capsys):
 def test_study_of_files_without_ids(spark, tmp_path, capsys):
     with open(tmp_path / "posts.csv", "w", newline="") as file:
         texts = ["\n".join(tokens) for *_, tokens in planted.planted_rows(["c"])]
-        csv.writer(file).writerows([("sent at", "post.text"), *[("noon", t) for t in texts * 2]])
+        csv.writer(file).writerows([("Corpus", "post.text"), *[("old", t) for t in texts * 2]])
     main(
         [
             *["study", "--corpus", f"north={tmp_path}/posts.csv", "--output", f"{tmp_path}/out"],
@@ -40,6 +40,14 @@ def test_study_of_files_without_ids(spark, tmp_path, capsys):
     assert "topics" in capsys.readouterr().out
 
 
+def test_corpora_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a").write_text("id,tweet\n")
+    (tmp_path / "b").write_text("tweet,id\n")
+    corpora = [f"--corpus={name}={tmp_path / name}" for name in "ab"]
+    with pytest.raises(SystemExit, match="different headers"):
+        main(["study", *corpora, "--output", f"{tmp_path}/out"])
+
+
 @pytest.mark.parametrize(
     "arguments",
     [[], ["run", "nothing", "--data", "x"], ["study", "--corpus", "x", "--output", "y"]],

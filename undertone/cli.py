@@ -33,7 +33,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     locations = dict(options.corpus)
-    header = read_header(spark, next(iter(locations.values())))
+    header, *others = {read_header(spark, location) for location in locations.values()}
+    if others:
+        raise SystemExit(f"The corpora have different headers: {header} and {others[0]}")
     read = spark.read.parquet
     study = Study(
         lexicon=read(options.lexicon) if options.lexicon else english_lexicon(spark),

@@ -17,7 +17,7 @@ def count_terms(vocabularies: Broadcast, no_terms: pa.Table, batches: Batches) -
     for corpus, posts in by_corpus(batches):
         terms = vocabularies.value.get(corpus, no_terms)
         tokens = posts["_tokens"]
-        rows = pc.index_in(tokens.flatten(), value_set=terms["term"]).fill_null(-1).to_numpy()
+        rows = _find(tokens.flatten(), terms["term"])
         cells = pc.list_parent_indices(tokens).to_numpy() * len(terms) + rows
         cells, counts = np.unique(cells[rows >= 0], return_counts=True)
         owners, rows = np.divmod(cells, len(terms))
@@ -29,3 +29,15 @@ def count_terms(vocabularies: Broadcast, no_terms: pa.Table, batches: Batches) -
             .append_column("counts", as_lists(counts.astype(np.int32), lengths))
             .append_column("weights", as_lists(counts * terms["idf"].to_numpy()[rows], lengths))
         )
+
+
+def _find(tokens: pa.Array, terms: pa.ChunkedArray) -> np.ndarray:
+    """Each token's place among the terms, or -1.
+
+    Arrow builds a hash table on every call, so it gets the smaller side: the batch's own words.
+    """
+    words = tokens.dictionary_encode()
+    word_of_term = pc.index_in(terms, value_set=words.dictionary)
+    term_of_word = np.full(len(words.dictionary), -1)
+    term_of_word[word_of_term.drop_null().to_numpy()] = np.flatnonzero(word_of_term.is_valid())
+    return term_of_word[words.indices.to_numpy()]
