@@ -23,7 +23,10 @@ class RandomTables:
         self.draw = draw = random.Random(seed)
         self.ids = iter(draw.sample(range(10**5), 10**4))
         self.rows = {
-            "lexicon": [(w, self._number(-3, 3), self._number(1, 25)) for w in [*WORDS, "no"]],
+            "lexicon": [
+                *[(word, self._number(-3, 3), self._number(1, 25)) for word in [*WORDS, "no"]],
+                ("bad", Decimal(-1), None),
+            ],
             "stop_words": [
                 (draw.choice(["first", "second", "other"]), word)
                 for word in draw.choices([*WORDS, "VOTE", "This", "a"], k=9)
@@ -62,7 +65,7 @@ class RandomTables:
 
     def _tweets(self, corpus, doc_ids, texts):
         for doc_id in doc_ids:
-            text = self.draw.choice(["", "", "not "]) + self.draw.choice(texts)
+            text = self.draw.choice(["", "", "not ", "bad "]) + self.draw.choice(texts)
             created, text = (self.draw.choice([None, *[v] * 7]) for v in (self._time(), text))
             yield doc_id, corpus, None, None, created, text, *[None] * 4, self._time()
 

@@ -27,6 +27,18 @@ def noisy_scores(labels, skill, draw):
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def resampled_error(labels, without, with_topics, n_draws):
+    """The standard deviation of the gain in AUC when posts are drawn again within each class."""
+    draw = np.random.default_rng(0)
+    classes = [np.flatnonzero(labels == c) for c in np.unique(labels)]
+    gains = []
+    for _ in range(n_draws):
+        posts = np.concatenate([draw.choice(members, len(members)) for members in classes])
+        before, after = (brute_force_auc(labels[posts], p[posts]) for p in (without, with_topics))
+        gains.append(after - before)
+    return np.std(gains)
+
+
 def test_metrics_by_example(spark):
     tenths = [[7, 2, 1], [3, 4, 3], [3, 5, 2], [5, 3, 2], [1, 2, 7], [2, 5, 3]]
     scores = scores_frame(spark, [0, 0, 1, 1, 2, 2], np.divide(tenths, 10))
@@ -68,18 +80,12 @@ def test_error_of_the_gain_is_that_of_resampling(spark, many_partitions, sizes):
     labels = np.repeat(range(3), sizes)
     plain = noisy_scores(labels, 0.8, draw)
     richer = (plain + noisy_scores(labels, 1.2, draw)) / 2
-
-    def gain(posts):
-        with_topics, without = (brute_force_auc(labels[posts], p[posts]) for p in (richer, plain))
-        return with_topics - without
-
-    classes = [np.flatnonzero(labels == c) for c in range(3)]
-    gains = [gain(np.concatenate([draw.choice(c, len(c)) for c in classes])) for _ in range(1500)]
+    gain = brute_force_auc(labels, richer) - brute_force_auc(labels, plain)
     scores = scores_frame(spark, labels, plain).union(scores_frame(spark, labels, richer, "topics"))
     (found,) = auc.auc_gain_error(metrics.pair_scores(scores, ["run"]), ["run"]).collect()
     assert found.n_pairs == len(labels)
-    assert found.auc_delta == pytest.approx(gain(np.arange(len(labels))), abs=1e-12)
-    assert found.std_error == pytest.approx(np.std(gains), rel=0.1)
+    assert found.auc_delta == pytest.approx(gain, abs=1e-12)
+    assert found.std_error == pytest.approx(resampled_error(labels, plain, richer, 1500), rel=0.1)
 
 
 @job_cases(["approx_multiclass_auc"])
@@ -111,4 +117,7 @@ def test_gain_is_measured_on_posts_that_both_runs_agree_about(name, data, result
             assert row.auc_delta is None and row.std_error is None
         else:
             assert row.auc_delta == pytest.approx(with_topics - without, abs=1e-12)
-            assert row.std_error > 0
+            assert row.std_error >= 0
+            if run.label.value_counts().min() >= 30:
+                error = resampled_error(run.label.to_numpy(), np.stack(run.a), np.stack(run.b), 500)
+                assert row.std_error == pytest.approx(error, rel=0.15)
