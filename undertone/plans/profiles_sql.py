@@ -14,10 +14,13 @@ WHERE term[1] IN ('#', '@') AND length(term) >= 2 GROUP BY corpus, term"""
 
 CLASS_TOP_TERMS = f"""
 WITH {TWEET_FEATURES},
+class_counts AS (
+    SELECT corpus, sentiment, term, sum(tf)::BIGINT AS class_count
+    FROM bags JOIN labelled USING (corpus, doc_id) GROUP BY corpus, sentiment, term
+),
 by_class AS (
-    SELECT corpus, sentiment, term, sum(tf)::BIGINT AS class_count, class_count * idf AS weight
-    FROM bags JOIN labelled USING (corpus, doc_id) JOIN vocabulary USING (corpus, term)
-    GROUP BY corpus, sentiment, term, idf
+    SELECT class_counts.*, class_count * idf AS weight
+    FROM class_counts JOIN vocabulary USING (corpus, term)
 )
 SELECT corpus, sentiment,
        row_number() OVER (PARTITION BY corpus, sentiment ORDER BY weight DESC, term)::INT AS rank,
