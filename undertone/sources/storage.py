@@ -6,9 +6,10 @@ only its running tasks. The location is the session's ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,15 +57,17 @@ def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged inside the ``with`` block when it ends. Store any results before that.
+def staging_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is staged inside the ``with`` block when it ends.
 
-    This keeps a long-lived application, such as a stream, from filling the shared folder.
+    This keeps a long job or a stream from filling the shared folder. The block gets a function
+    that stages a result outside the scope, so that it outlives the tables it was made from.
     """
+    keep = partial(copy_context().run, stage)
     with temporary_folder(spark, "scope") as folder:
         outer = _SCOPE.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _SCOPE.reset(outer)
 
