@@ -2,16 +2,25 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from undertone.llm.licenses import scan_licenses
 from undertone.llm.mixing import Mix, mix_sources, repeating_weights
+from undertone.llm.quality import fit_quality
 from undertone.llm.sentence_dedup import remove_repeated_sentences
+from undertone.llm.simhash import simhash_components
 from undertone.llm.tables import read_table
 from undertone.llm.token_store import ids_crc32, write_tokens
+from undertone.llm.toxicity import ToxicityModel, fit_toxicity
 from undertone.sources.storage import scratch_folder
 from undertone.sources.tables import spread
 
+# The labels of one fold are held out: (number of folds, that fold).
+QUALITY_HOLDOUT = (3, 1)
+TOXICITY_HOLDOUT = (4, 2)
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -22,6 +31,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_documents(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier fitted on two thirds of the labels."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(*QUALITY_HOLDOUT)
+    model = fit_quality(documents, _training_labels(spark, data_dir, "quality", held_out))
+    return _predictions(documents, held_out, model.score("text"), GOOD_FROM)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and count the words taken from each document."""
     usage = weighted_mix(_documents(spark, data_dir)).usage()
@@ -33,11 +49,29 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_sentences(_documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a classifier fitted on three quarters of the labels."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return _predictions(_documents(spark, data_dir), _in_fold(*TOXICITY_HOLDOUT), score, TOXIC_FROM)
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near copies."""
+    components = simhash_components(_documents(spark, data_dir))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every document's token ids, and report their places and checksums as read back."""
     return stored_token_digests(read_table(spark, data_dir, "documents"), output_dir)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier of a folder's documents and those labels that are not held out."""
+    labels = _training_labels(spark, data_dir, "toxic", _in_fold(*TOXICITY_HOLDOUT))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def weighted_mix(documents: DataFrame) -> Mix:
     """A mix as large as the documents, with sources weighing 5, 2, 1 in turn, in three epochs."""
     return mix_sources(documents, repeating_weights(documents, SOURCE_WEIGHTS))
@@ -59,3 +93,17 @@ def stored_token_digests(
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(documents: DataFrame, held_out: Column, score: Column, cut: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))

@@ -96,3 +96,8 @@ def hash_ranges(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     placed = scramble(chunks + skip.astype(np.uint64) * GOLDEN)
     hashes[long] += np.add.reduceat(placed, starts_of(further))
     return hashes
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -22,6 +22,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """A text that Arrow accepts: never null, and with broken UTF-8 replaced."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower A to Z and nothing else. Replacing them one by one is faster than ``translate``."""
     for capital, small in zip(ascii_uppercase, ascii_lowercase):

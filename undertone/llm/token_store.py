@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from undertone.llm.tasks import tokens
-from undertone.llm.text import or_empty
+from undertone.llm.text import readable
 from undertone.operators.lookups import join_lookup
 from undertone.operators.ranking import sum_before
 
@@ -125,7 +125,7 @@ def write_tokens(
         .select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .withColumn("text", F.make_valid_utf8(or_empty("text")))
+        .withColumn("text", readable("text"))
         .mapInArrow(partial(tokens.encode_shard, shared, end_id), TOKENS_SCHEMA)
         .write.options(**layout.options())
         .parquet(f"{path}/tokens")
