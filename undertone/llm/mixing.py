@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from undertone.columns import quoted
 from undertone.llm.tables import one_row_per_id
 from undertone.llm.text import word_count
-from undertone.operators.lookups import join_lookup
+from undertone.operators.lookups import broadcast_if_small, join_lookup
 from undertone.operators.ranking import sum_before, totals_before
 from undertone.sources.storage import stage
 
@@ -35,6 +36,17 @@ class Mix:
         taken = self.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
 
+    def repeat(self, documents: DataFrame) -> DataFrame:
+        """The mixture in whole rows: each of the mixed documents once for every use of it.
+
+        A source's last use may be partial, and counts if it takes at least half of the words.
+        """
+        times = F.round(F.col("taken") / F.col("size")).cast("int")
+        uses = self.usage().where("taken > 0")
+        ids = stage(uses.select(F.explode(F.array_repeat("doc_id", times)).alias("doc_id")))
+        mixed = one_row_per_id(documents).join(broadcast_if_small(ids), "doc_id")
+        return mixed.select(*map(quoted, documents.columns))
+
 
 def mix_sources(
     documents: DataFrame,

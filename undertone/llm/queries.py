@@ -5,11 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undertone.llm.decontamination import find_leaks, items_from_text, leak_report
+from undertone.llm.embedding_dedup import embedding_components
 from undertone.llm.licenses import scan_licenses
 from undertone.llm.mixing import Mix, mix_sources, repeating_weights
 from undertone.llm.quality import fit_quality
 from undertone.llm.sentence_dedup import remove_repeated_sentences
 from undertone.llm.simhash import simhash_components
+from undertone.llm.suffix_dedup import remove_repeated_bytes
 from undertone.llm.tables import read_table
 from undertone.llm.token_store import ids_crc32, write_tokens
 from undertone.llm.toxicity import ToxicityModel, fit_toxicity
@@ -44,6 +47,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes, and report what each document loses and keeps."""
+    lengths = F.transform("removed", lambda span: (span.end - span.start).cast("long"))
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the runs of three sentences that occurred before."""
     return remove_repeated_sentences(_documents(spark, data_dir))
@@ -61,11 +76,23 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by cosines of 0.93 or more."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
 def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every document's token ids, and report their places and checksums as read back."""
     return stored_token_digests(read_table(spark, data_dir, "documents"), output_dir)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it quotes."""
+    items = items_from_text(read_table(spark, data_dir, "benchmark"))
+    documents = _documents(spark, data_dir)
+    return leak_report(documents, find_leaks(documents, items))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity classifier of a folder's documents and those labels that are not held out."""
     labels = _training_labels(spark, data_dir, "toxic", _in_fold(*TOXICITY_HOLDOUT))
