@@ -61,6 +61,7 @@ class Bm25Index:
             own = slice(*np.searchsorted(passages, [some.start, some.stop]))
             blocks = ranges(firsts[own], n_blocks[own])
             lanes = np.repeat((passages[own] - some.start) * self._n_ranges, n_blocks[own])
+            lanes += self._ranges[blocks]
             live = np.flatnonzero((np.bincount(lanes, self._maxima[blocks]) >= threshold)[lanes])
             for lane, entry, score in self._wand(lanes[live], blocks[live], threshold):
                 yield some.start + lane // self._n_ranges, entry, score
