@@ -1,7 +1,9 @@
 """Encoding texts as token ids with the ``tokenizers`` library."""
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -10,12 +12,22 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from tokenizers import Tokenizer
 
-from undertone.llm.tasks.arrays import bounded_slices, byte_lengths, list_lengths, starts_of
+from undertone.llm.tasks.arrays import (
+    bounded_slices,
+    byte_lengths,
+    concatenated,
+    list_lengths,
+    starts_of,
+)
 from undertone.tasks.batches import Batches, as_lists
 
 SLICE_BYTES = 4 * 2**20
 CALL_BYTES = 2**16
-MAX_MEMO_BYTES = 64 * 2**20
+MAX_MEMO_BYTES = 32 * 2**20
+
+# Words go to the library in lines, which costs less than one by one, with a marker after each.
+_WORDS_PER_LINE = 100
+_MARKER = "\x01"
 
 
 def encode_shard(shared: Broadcast, end_id: int, batches: Batches) -> Batches:
@@ -25,12 +37,14 @@ def encode_shard(shared: Broadcast, end_id: int, batches: Batches) -> Batches:
     """
     state = shared.value
     if "tokenizer" not in state:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         state["tokenizer"] = Tokenizer.from_str(state["definition"])
+    whole = partial(_encode, state["tokenizer"])
+    encode = partial(encode_by_word, state) if state["by_word"] else whole
     shard, written = np.int32(TaskContext.get().partitionId()), 0
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["text"]), SLICE_BYTES):
-            texts = batch["text"][rows]
-            ids = _by_word(state, texts) if state["by_word"] else _encode(state["tokenizer"], texts)
+            ids = encode(batch["text"][rows])
             lengths = list_lengths(ids)
             ended = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id)
             lengths += 1
@@ -44,6 +58,7 @@ def encode_shard(shared: Broadcast, end_id: int, batches: Batches) -> Batches:
                 }
             )
             written += len(ended)
+        pa.default_memory_pool().release_unused()
 
 
 def checksums(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -65,14 +80,38 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _by_word(state: dict, texts: pa.Array) -> pa.ListArray:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. If the marker's id also arises in a word, they are encoded singly."""
+    marked = pc.binary_join_element_wise(words, _MARKER, " ")
+    borders = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+    lines = pc.binary_join(pa.ListArray.from_arrays(borders, marked), " ")
+    ids = _encode(tokenizer, lines).flatten().to_numpy()
+    marker = tokenizer.encode(_MARKER, add_special_tokens=False).ids
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(words):
+        return _encode(tokenizer, words)
+    return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
+def encode_by_word(state: dict, texts: pa.Array) -> pa.ListArray:
     """The ids of each text as those of its words, of which each distinct one is encoded once."""
-    words = pc.ascii_split_whitespace(texts)
+    words = pc.ascii_split_whitespace(_detach_stops(texts))
     coded = words.flatten().dictionary_encode()
     of_words = _recall(state, coded.dictionary).take(coded.indices)
     return pa.ListArray.from_arrays(of_words.offsets.take(words.offsets), of_words.values)
 
 
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter from a to z and a full stop or comma, to leave fewer words."""
+    data = np.frombuffer(concatenated(texts), np.uint8)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = np.append(starts_of(byte_lengths(texts)), len(data))
+    offsets = (offsets + np.searchsorted(stops, offsets)).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data, stops, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
 def _recall(state: dict, words: pa.Array) -> pa.ListArray:
     """The ids of distinct words. They are remembered until the memo is full; common ones first."""
     tokenizer = state["tokenizer"]
@@ -82,7 +121,7 @@ def _recall(state: dict, words: pa.Array) -> pa.ListArray:
     places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
     new = words.filter(places < 0)
     places[places < 0] = len(known) + np.arange(len(new))
-    ids = pa.concat_arrays([known_ids, _encode(tokenizer, new)])
+    ids = pa.concat_arrays([known_ids, _encode_words(tokenizer, new)])
     if known.nbytes + new.nbytes + ids.nbytes <= MAX_MEMO_BYTES:
         state["memo"] = (pa.concat_arrays([known, new]), ids)
     return ids.take(places)

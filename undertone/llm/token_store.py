@@ -1,6 +1,7 @@
 """Storing token ids as Parquet list columns from which tokens or metadata are read selectively."""
 
 import json
+import re
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -19,7 +20,8 @@ MANIFEST_SCHEMA = (
     " shard_start bigint"
 )
 
-# Steps of a tokenizer's definition that never look across white space, and those that drop it.
+# Steps of a tokenizer's definition that never look across white space, and those that drop it and
+# part letters from punctuation.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "NFD"},
@@ -28,7 +30,6 @@ _LOCAL_NORMALIZERS = [
 ]
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -149,7 +150,7 @@ def encodes_words_alone(definition: dict) -> bool:
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and splitter in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(content.split() == [content] for content in added)
+        and not any(re.search(r"[\s.,]", content) for content in added)
         and not definition["model"].get("dropout")
     )
 
