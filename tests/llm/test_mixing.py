@@ -32,7 +32,7 @@ def water_filled(sizes, weights, budget, epochs=3):
 def uneven(spark):
     chance = random.Random(1)
     rows = [("w " * chance.randrange(60), chance.choice(["b", "b", "é", None])) for _ in range(300)]
-    rows += [("w " * 20_000, "b"), ("w\vw w", ""), ("w " * 900, "B"), (None, "void"), ("", "b")]
+    rows += [("w " * 20_000, "b"), ("w\vw\xa0w", ""), ("w " * 900, "B"), (None, "void"), ("", "b")]
     return table(spark, rows)
 
 

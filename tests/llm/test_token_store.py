@@ -17,7 +17,10 @@ from undertone.llm import queries
 from undertone.llm.tasks import tokens
 from undertone.llm.token_store import Layout, encodes_words_alone, write_tokens
 
-TRICKY = ["It's 1,5.", ".a,b", "é ́", "a<|endoftext|>b", "\x01 a\x01", "a\x1cb c", "z"]
+TRICKY = [
+    *["It's 1,5.", ".a,b", "z", "a<|endoftext|>b", "\x01 a\x01", "a\x1cb\xa0c"],
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}",
+]
 
 
 def encode(file, texts):
