@@ -7,9 +7,6 @@ from undertone.columns import POST_KEY, TERM_KEY, TOPIC_KEY
 from undertone.operators.lookups import join_lookup
 from undertone.settings import TOP_TERMS
 
-# The top terms that a post holds are the bits of one 64-bit number.
-MAX_TERMS = 62
-
 
 def topic_coherence(top_terms: DataFrame, posts: DataFrame, n: int = TOP_TERMS) -> DataFrame:
     """The mean of ``ln((D(a, b) + 1) / D(a))`` over pairs of a topic's ``n`` first terms.
@@ -17,16 +14,14 @@ def topic_coherence(top_terms: DataFrame, posts: DataFrame, n: int = TOP_TERMS)
     ``D`` counts the posts that hold the terms, and ``a`` is the term with the lower ``rank``. Terms
     in no post are left out. ``top_terms`` is read several times, so stage it.
     """
-    if n > MAX_TERMS:
-        raise ValueError(f"Coherence covers at most {MAX_TERMS} terms per topic.")
     ranked = top_terms.where(F.col("rank") <= n).select(*TOPIC_KEY, "rank", "term")
     ranks = range(1, n + 1)
 
     def holds(rank: Column) -> Column:
-        return F.bit_get("held", rank)
+        return F.bit_get(F.get("held", F.shiftright(rank, 6)), rank % 64)
 
     by_term = (
-        _term_sets(ranked, posts)
+        _term_sets(ranked, posts, n)
         .withColumn("rank", F.explode(F.lit(list(ranks))))
         .where(holds(F.col("rank")) == 1)
         .groupBy(*TOPIC_KEY, "rank")
@@ -49,8 +44,9 @@ def topic_coherence(top_terms: DataFrame, posts: DataFrame, n: int = TOP_TERMS)
     return ranked.select(*TOPIC_KEY).distinct().join(scores, TOPIC_KEY, "left").fillna(0, "n_pairs")
 
 
-def _term_sets(ranked: DataFrame, posts: DataFrame) -> DataFrame:
-    """Count the posts by topic and the set of its terms they hold, as the bit mask ``held``."""
+def _term_sets(ranked: DataFrame, posts: DataFrame, n: int) -> DataFrame:
+    """Count the posts by topic and the set of its terms they hold, as the bit masks ``held``."""
+    bits = [f"if(rank div 64 = {m}, shiftleft(1L, rank % 64), 0L)" for m in range(n // 64 + 1)]
     # Shuffling whole posts first is cheaper than shuffling a row per post and topic later.
     terms = (
         posts.select(*POST_KEY, "tokens")
@@ -60,7 +56,7 @@ def _term_sets(ranked: DataFrame, posts: DataFrame) -> DataFrame:
     return (
         join_lookup(terms, ranked, TERM_KEY)
         .groupBy(*TOPIC_KEY, "doc_id")
-        .agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("held"))
+        .agg(F.array(*[F.bit_or(F.expr(bit)) for bit in bits]).alias("held"))
         .groupBy(*TOPIC_KEY, "held")
         .agg(F.count("*").alias("n_posts"))
     )

@@ -2,6 +2,7 @@
 
 All operators take *normalized* topics ``(corpus, k, term_id, weights, probs)``. A term's numbers
 for all topics stay in one row for as long as possible, so that sums over topics need no shuffle.
+Further columns of a term that are named in ``keep`` are passed through.
 Relevance follows Sievert and Shirley (2014), and saliency Chuang, Manning and Heer (2012).
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from undertone.columns import MODEL_KEY, TOPIC_KEY
 from undertone.functions.arrays import array_sum, bind, collect_in_order, dot
+from undertone.operators.lookups import join_salted
 from undertone.operators.ranking import contenders, top_n
 from undertone.settings import TOP_TERMS
 from undertone.tasks.layout import place_topics
@@ -34,7 +36,7 @@ def normalize(topics: DataFrame) -> DataFrame:
         .agg(collect_in_order("topic", "total").alias("totals"))
     )
     probs = F.zip_with("weights", "totals", lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0)))
-    return topics.join(sums, MODEL_KEY).select(
+    return join_salted(topics, sums, MODEL_KEY, salt_by="term_id").select(
         *MODEL_KEY, "term_id", "weights", probs.alias("probs")
     )
 
@@ -77,17 +79,17 @@ def weigh_by_prevalence(normalized: DataFrame, prevalence: DataFrame) -> DataFra
         )
 
     return (
-        normalized.join(sizes, MODEL_KEY)
+        join_salted(normalized, sizes, MODEL_KEY, salt_by="term_id")
         .withColumn("term_prob", dot(F.col("topic_shares"), F.col("probs")))
         .withColumn("saliency", bind(F.col("term_prob"), saliency))
     )
 
 
-def term_saliency(weighed: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+def term_saliency(weighed: DataFrame, n: int = TOP_TERMS, keep: Sequence[str] = ()) -> DataFrame:
     """Each model's ``n`` most salient rows in ``weigh_by_prevalence``."""
-    terms = weighed.select(*MODEL_KEY, "term_id", "saliency")
+    terms = weighed.select(*MODEL_KEY, "term_id", *keep, "saliency")
     best = top_n(terms, MODEL_KEY, [F.desc("saliency"), "term_id"], n)
-    return best.select(*MODEL_KEY, "rank", "term_id", "saliency")
+    return best.select(*MODEL_KEY, "rank", "term_id", *keep, "saliency")
 
 
 def term_measures(weighed: DataFrame) -> DataFrame:
@@ -112,9 +114,9 @@ def term_measures(weighed: DataFrame) -> DataFrame:
     )
 
 
-def term_topic_shares(measures: DataFrame) -> DataFrame:
+def term_topic_shares(measures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """How each term's estimated occurrences divide among the topics."""
-    return measures.select(*MODEL_KEY, "term_id", "topic", "est_count", "share")
+    return measures.select(*MODEL_KEY, "term_id", *keep, "topic", "est_count", "share")
 
 
 def relevance(weight: Column | float) -> Column:
@@ -131,7 +133,10 @@ def shortlist(
 
 
 def term_relevance(
-    measures: DataFrame, lambda_percents: Sequence[int] = LAMBDA_PERCENTS, n: int = TOP_TERMS
+    measures: DataFrame,
+    lambda_percents: Sequence[int] = LAMBDA_PERCENTS,
+    n: int = TOP_TERMS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each topic's ``n`` most relevant terms for each blend of probability and lift.
 
@@ -140,12 +145,12 @@ def term_relevance(
     ranking = [*TOPIC_KEY, "lambda_pct"]
     blended = (
         measures.where("weight > 0")
-        .select(*TOPIC_KEY, "term_id", "log_prob", "log_lift")
+        .select(*TOPIC_KEY, "term_id", *keep, "log_prob", "log_lift")
         .withColumn("lambda_pct", F.explode(F.lit(list(lambda_percents))))
         .withColumn("relevance", relevance(F.col("lambda_pct") / 100))
     )
     best = top_n(blended, ranking, [F.desc("relevance"), "term_id"], n)
-    return best.select(*ranking, "rank", "term_id", "log_prob", "log_lift", "relevance")
+    return best.select(*ranking, "rank", "term_id", *keep, "log_prob", "log_lift", "relevance")
 
 
 def topic_distances(normalized: DataFrame) -> DataFrame:
@@ -203,7 +208,8 @@ def topic_matches(normalized: DataFrame) -> DataFrame:
 
     def side(size: str, name: str) -> DataFrame:
         terms = normalized.select("corpus", F.col("k").alias(size), "term_id", "probs")
-        return terms.join(steps, ["corpus", size]).withColumnRenamed("probs", name)
+        paired = join_salted(terms, steps, ["corpus", size], salt_by="term_id")
+        return paired.withColumnRenamed("probs", name)
 
     def each(name: str, size: str) -> Column:
         return F.posexplode(F.coalesce(name, F.array_repeat(F.lit(0.0), size)))

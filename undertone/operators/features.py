@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from undertone.columns import POST_KEY, TERM_KEY
 from undertone.functions.text import bag_of_words
-from undertone.operators.lookups import fits_broadcast, join_lookup
+from undertone.operators.lookups import fits_broadcast, join_lookup, join_salted
 from undertone.operators.ranking import top_n
 from undertone.sources.storage import stage
 from undertone.tasks.batches import by_corpus
@@ -71,8 +71,7 @@ def fit_vocabulary(
     statistics = term_statistics(posts).where(F.col("doc_freq") >= min_doc_freq)
     corpus_sizes = posts.groupBy("corpus").agg(F.count("*").alias("n_posts"))
     return stage(
-        build_vocabulary(statistics, size)
-        .join(corpus_sizes, "corpus")
+        join_salted(build_vocabulary(statistics, size), corpus_sizes, ["corpus"], salt_by="term_id")
         .select("corpus", "term_id", "term", "term_count", "n_posts", "doc_freq")
         .withColumn("idf", inverse_doc_frequency(F.col("n_posts"), F.col("doc_freq")))
     )
@@ -97,21 +96,32 @@ def vectorize(posts: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ())
     A post without vocabulary terms gets empty lists. The columns in ``keep`` are passed through.
     Vocabularies that fit a broadcast go to the posts, so that nothing is shuffled.
     """
-    terms = vocabulary.select(*TERM_KEY, "term_id", "idf")
-    columns = [*POST_KEY, *keep]
-    if not fits_broadcast(terms):
-        return posts.select(*columns).join(_vectorize_by_join(posts, terms), POST_KEY)
-    table = terms.toArrow().sort_by("term_id")
-    vocabularies = {corpus: rows.drop_columns("corpus") for corpus, rows in by_corpus([table])}
-    shipped = posts.sparkSession.sparkContext.broadcast(vocabularies)
-    vector = StructType.fromDDL(
-        f"vector_size int, term_ids array<{dict(terms.dtypes)['term_id']}>,"
-        " counts array<int>, weights array<double>"
-    )
-    return posts.select(*columns, F.col("tokens").alias("_tokens")).mapInArrow(
-        partial(count_terms, shipped, table.schema.empty_table()),
-        StructType([*posts.select(*columns).schema, *vector]),
-    )
+    return Vectorizer(vocabulary).apply(posts, keep)
+
+
+class Vectorizer:
+    """``vectorize`` for many batches of posts, with the vocabulary measured and shipped once."""
+
+    def __init__(self, vocabulary: DataFrame) -> None:
+        self._terms = vocabulary.select(*TERM_KEY, "term_id", "idf")
+        self._count = None
+        if fits_broadcast(self._terms):
+            table = self._terms.toArrow().sort_by("term_id")
+            parts = {corpus: rows.drop_columns("corpus") for corpus, rows in by_corpus([table])}
+            shipped = vocabulary.sparkSession.sparkContext.broadcast(parts)
+            self._count = partial(count_terms, shipped, table.schema.empty_table())
+
+    def apply(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        columns = [*POST_KEY, *keep]
+        if self._count is None:
+            return posts.select(*columns).join(_vectorize_by_join(posts, self._terms), POST_KEY)
+        vector = StructType.fromDDL(
+            f"vector_size int, term_ids array<{dict(self._terms.dtypes)['term_id']}>,"
+            " counts array<int>, weights array<double>"
+        )
+        return posts.select(*columns, F.col("tokens").alias("_tokens")).mapInArrow(
+            self._count, StructType([*posts.select(*columns).schema, *vector])
+        )
 
 
 def _vectorize_by_join(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -185,7 +195,7 @@ def with_term_counts(rows: DataFrame, frequencies: DataFrame) -> DataFrame:
 def with_token_share(rows: DataFrame, frequencies: DataFrame, name: str) -> DataFrame:
     """Add each row's ``term_count`` as a share of all its corpus's tokens, null without tokens."""
     totals = frequencies.groupBy("corpus").agg(F.sum("term_count").alias("n_tokens"))
-    return rows.join(totals, "corpus", "left").select(
+    return join_salted(rows, totals, ["corpus"], "left", "term").select(
         *rows.columns, F.try_divide("term_count", "n_tokens").alias(name)
     )
 

@@ -34,11 +34,21 @@ def join_lookup(
 ) -> DataFrame:
     """Inner, left or semi join to a table of terms or corpora, where single keys are very frequent.
 
-    A table too large to broadcast is copied once per salt, and the rows of each key are divided
-    among the copies by their ``salt_by`` column. ``table`` is read twice, so stage a costly one.
+    A table too large to broadcast goes to ``join_salted``. It is read twice, so stage a costly one.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    return join_salted(rows, table, on, how, salt_by)
+
+
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: str = "doc_id",
+) -> DataFrame:
+    """Copy ``table`` once per salt, and divide each key's rows among the copies by ``salt_by``."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
@@ -103,6 +113,11 @@ def word_entries(posts: DataFrame, words: Column, table: DataFrame) -> WordLooku
     return posts, entry_of
 
 
+def fits_inline(words: DataFrame) -> bool:
+    """Whether a word list can be looked up without a join, and so within a streaming query."""
+    return _collect_if_few(words.select(F.lit(0))) is not None
+
+
 def _collect_if_few(table: DataFrame) -> list[Row] | None:
     rows = table.take(MAX_INLINE_WORDS + 1)
     return rows if len(rows) <= MAX_INLINE_WORDS else None
@@ -110,7 +125,7 @@ def _collect_if_few(table: DataFrame) -> list[Row] | None:
 
 def _join_entries(posts: DataFrame, words: Column, table: DataFrame) -> WordLookup:
     if posts.isStreaming:
-        raise ValueError(f"A stream can use word lists of at most {MAX_INLINE_WORDS} rows.")
+        raise ValueError("A long word list needs a join: apply it in foreachBatch, as feeds do.")
     occurrences = posts.select(*POST_KEY, F.explode(F.array_distinct(words)).alias("word"))
     entries = (
         join_lookup(occurrences, table, ["word"])

@@ -90,6 +90,18 @@ def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(m.getPath().getParent().getName().partition("=")[2]) for m in markers)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make ``finished_parts`` count a folder that no single write has filled."""
+    filesystem, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    filesystem.create(marker).close()
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder; 0 if it does not exist."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength() if filesystem.exists(path) else 0
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The absolute URI, scheme included, that Spark means by ``location``."""
     filesystem, path = _resolve(spark, location)
