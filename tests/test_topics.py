@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import dense_topics, planted
 from tests.support import assert_rows, rows_of, tokens_frame
 from undertone.operators import features, topic_groups, topic_iterations, topics
+from undertone.session import default_settings
 from undertone.settings import TopicSettings
 from undertone.sources.storage import stage
 from undertone.tasks import topics as tasks
@@ -79,7 +80,7 @@ def test_fit_follows_the_update_rule_for_shared_and_unshared_terms(vectors, x, m
     monkeypatch.setattr(topic_iterations, "MAX_MERGED_TASKS", 1)
     shared = (x > 0).sum(axis=0) > 1
     draws = np.ones((x.shape[1], 3))
-    draws[shared] = np.random.default_rng([1, 3]).uniform(0.5, 1.5, (shared.sum(), 3))
+    draws[shared] = tasks.random_leanings(np.flatnonzero(shared), 3, seed=1)
     shares = (draws + 0.1) / (draws + 0.1).sum(axis=1, keepdims=True)
     expected, _ = dense_topics.iterate(x, x.sum(axis=0)[:, None] * shares, 5, x @ shares)
     fitted = topics.fit_topics(stage(vectors.repartition(5)), [3], SHORT)
@@ -91,15 +92,49 @@ def test_fit_ignores_partitioning_other_corpora_and_other_sizes(vectors, fitted)
     assert matrix_of(alone, 5) == pytest.approx(matrix_of(fitted, 5))
 
 
-def test_corpora_that_do_not_fit_one_broadcast_take_turns(vectors, x, monkeypatch):
+@pytest.mark.parametrize("topics_that_fit", [5, 3, 2])
+def test_models_too_large_for_one_broadcast_take_turns_or_are_joined(
+    vectors, x, monkeypatch, topics_that_fit
+):
     settings = TopicSettings(iterations=2)
-    together = topics.fit_topics(vectors, [3], settings)
-    mixed = topics.infer_mixtures(vectors, together, [3])
-    monkeypatch.setattr(topic_groups, "MAX_MODEL_BYTES", 8 * 3 * (x.shape[1] + 10))
-    assert_rows(topics.fit_topics(vectors, [3], settings), together.collect())
-    assert_rows(topics.infer_mixtures(vectors, together, [3]), mixed.collect())
-    with pytest.raises(ValueError, match="too large"):
-        topics.fit_topics(vectors, [30], settings)
+    together = topics.fit_topics(vectors, [2, 3], settings)
+    mixed = topics.infer_mixtures(vectors, together, [2, 3], keep=["theme"])
+    monkeypatch.setattr(topic_groups, "MAX_MODEL_BYTES", 8 * topics_that_fit * (x.shape[1] + 10))
+    assert_rows(topics.fit_topics(vectors, [2, 3], settings), together.collect())
+    assert_rows(topics.infer_mixtures(vectors, together, [2, 3], keep=["theme"]), mixed.collect())
+
+
+def test_a_joined_fit_follows_the_rule_and_resumes(vectors, x, start, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_groups, "MAX_MODEL_BYTES", 1)
+    saves = []
+    for iterations in (2, 3):
+        settings = TopicSettings(iterations=iterations, save_interval=2)
+        refined = topics.refine_topics(vectors, start, settings, str(tmp_path))
+        expected, _ = dense_topics.iterate(x[:, :70], matrix_of(start, 4), iterations)
+        assert matrix_of(refined, 4) == pytest.approx(expected)
+        saves.append(sorted(tmp_path.rglob("*.parquet")))
+    assert saves[0] == saves[1] != []
+
+
+def test_saves_hold_merged_sums_and_add_no_tasks(spark, vectors, start, tmp_path, monkeypatch):
+    posts, divide, counts = stage(vectors.repartition(3)), topic_iterations.TopicFit._divide, []
+
+    def count_tasks(fit, rows, *arguments):
+        counts.append(rows.rdd.getNumPartitions())
+        return divide(fit, rows, *arguments)
+
+    monkeypatch.setattr(topic_iterations.TopicFit, "_divide", count_tasks)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "12k"}):
+        topics.refine_topics(posts, start, SHORT, str(tmp_path))
+    assert len(counts) == 5 and max(counts) == counts[0] >= 3
+    assert spark.read.parquet(f"{tmp_path}/*/step=2").where("first_row IS NOT NULL").count() == 1
+
+
+def test_random_leanings_are_uniform_and_unrelated():
+    draws = tasks.random_leanings(np.arange(20_000), 4, seed=1)
+    assert np.quantile(draws, [0, 0.25, 0.5, 1]) == pytest.approx([0.5, 0.75, 1, 1.5], abs=0.01)
+    neighbours = np.hstack([draws[:-1], draws[1:]])
+    assert np.corrcoef(neighbours.T) == pytest.approx(np.eye(8), abs=0.03)
 
 
 def test_refining_follows_the_update_rule_and_ignores_unknown_terms(vectors, x, start):

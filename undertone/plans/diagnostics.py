@@ -1,9 +1,10 @@
 """Jobs that describe the saved topic models and the mixtures logged with them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from undertone.columns import MODEL_KEY, TOPIC_KEY
-from undertone.operators import coherence, diagnostics, features, mixtures
+from undertone.columns import MODEL_KEY, POST_KEY, TOPIC_KEY
+from undertone.operators import coherence, diagnostics, features, mixtures, preparation
 from undertone.plans.inputs import Inputs
 from undertone.sources.results import result_folder
 from undertone.sources.storage import stage
@@ -96,6 +97,16 @@ def topic_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.sentiment_profile(_valid_mixtures(inputs), inputs.labelled())
 
 
+def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topics rise and fall: each one's share per day of posting, against the week before."""
+    inputs = Inputs(spark, data_dir)
+    dated = inputs.table("tweets").withColumn("day", F.col("created_at").cast("date"))
+    posts = preparation.drop_empty(spread(preparation.select_posts(dated, keep=["day"])))
+    cleaned = preparation.clean_posts(posts, inputs.table("stop_words"))
+    days = preparation.dedup_posts(cleaned.drop("text")).select(*POST_KEY, "day")
+    return mixtures.topic_trends(_valid_mixtures(inputs).join(days, POST_KEY), "logged_length")
+
+
 def representative_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten prepared posts that belong most to each topic, for reading and naming it."""
     inputs = Inputs(spark, data_dir)

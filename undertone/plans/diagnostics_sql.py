@@ -152,6 +152,23 @@ SELECT *, topic_mass / nullif(sum(topic_mass) OVER (PARTITION BY corpus, k, topi
 FROM (SELECT corpus, k, topic, sentiment, count(*) AS n_posts, sum(share) AS topic_mass
       FROM shares JOIN labelled USING (corpus, doc_id) GROUP BY ALL)"""
 
+TOPIC_TRENDS = f"""
+WITH {PREPARED_TWEETS}, {MIXTURE_STEPS},
+daily AS (
+    SELECT *, sum(token_mass) OVER (PARTITION BY corpus, k, day) AS day_mass
+    FROM (SELECT corpus, k, day, topic,
+                 count(*) AS n_posts, sum(share * logged_length) AS token_mass
+          FROM shares JOIN prepared USING (corpus, doc_id)
+          JOIN (SELECT DISTINCT doc_id, created_at::DATE AS day FROM tweets) USING (doc_id)
+          GROUP BY ALL)
+)
+SELECT *, share / nullif(prior_share, 0) AS lift
+FROM (SELECT * EXCLUDE (day_mass), token_mass / nullif(day_mass, 0) AS share,
+             (SELECT sum(token_mass) / nullif(sum(day_mass), 0) FROM daily
+              WHERE (corpus, k, topic) = (d.corpus, d.k, d.topic)
+                AND day BETWEEN d.day - 7 AND d.day - 1) AS prior_share
+      FROM daily d)"""
+
 REPRESENTATIVE_POSTS = f"""
 WITH {PREPARED_TWEETS}, {MIXTURE_STEPS}
 SELECT corpus, k, topic,

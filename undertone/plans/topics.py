@@ -13,7 +13,12 @@ from undertone.plans.inputs import Corpora, Inputs
 from undertone.session import run_concurrently
 from undertone.settings import CLASSIFIER_TOPICS, DEFAULT_TOPICS, SWEEP_TOPICS, TopicSettings
 from undertone.sources.results import ResultFolder, result_folder
-from undertone.sources.storage import stage
+from undertone.sources.storage import stage, staging_scope
+
+# Saved topics are applied exactly as they are.
+AS_SAVED = TopicSettings(term_smoothing=0.0, tolerance=1e-12)
+# What the reports of fitted models say about a term beside its id.
+TERM_COLUMNS = ("term", "term_count")
 
 
 @dataclass(frozen=True)
@@ -43,26 +48,25 @@ def write_topic_reports(
 
     ``mixed`` has the posts' mixtures and ``doc_length``. Invalid mixtures are counted and left out.
     """
-    prevalence = stage(mixtures.topic_prevalence(mixtures.topic_totals(mixed, "doc_length")))
-    weighed = stage(diagnostics.weigh_by_prevalence(diagnostics.normalize(fitted), prevalence))
-    measures = diagnostics.term_measures(weighed)
+    prevalence, weighed = _weigh(fitted, mixed, vocabulary)
+    measures = diagnostics.term_measures(weighed := stage(weighed))
 
     def write(**tables: DataFrame) -> dict[str, DataFrame]:
         return results.write_all(tables, by=MODEL_KEY)
 
     def rank_terms() -> dict[str, DataFrame]:
         # One of the blends is probability alone, so the top terms are on the shortlist too.
-        best = stage(features.lookup_terms(diagnostics.shortlist(measures), vocabulary))
-        top = diagnostics.top_terms(best, by="prob")
+        best = stage(diagnostics.shortlist(measures))
+        columns = [*TOPIC_KEY, "rank", "term_id", *TERM_COLUMNS, "prob", "topic_share"]
         return write(
-            top_terms=top.select(*TOPIC_KEY, "rank", "term_id", "term", "prob", "topic_share"),
-            term_relevance=features.lookup_terms(diagnostics.term_relevance(best), vocabulary),
+            top_terms=diagnostics.top_terms(best, by="prob").select(*columns),
+            term_relevance=diagnostics.term_relevance(best, keep=TERM_COLUMNS),
         )
 
     def divide_terms() -> dict[str, DataFrame]:
         return write(
-            term_saliency=features.lookup_terms(diagnostics.term_saliency(weighed), vocabulary),
-            term_topic_shares=diagnostics.term_topic_shares(measures),
+            term_saliency=diagnostics.term_saliency(weighed, keep=TERM_COLUMNS),
+            term_topic_shares=diagnostics.term_topic_shares(measures, TERM_COLUMNS),
         )
 
     def compare_topics() -> dict[str, DataFrame]:
@@ -102,7 +106,29 @@ def topic_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         models.mixtures(SWEEP_TOPICS, "doc_length"),
         corpora.vocabulary,
     )
-    return reports["top_terms"].drop("term_id")
+    return reports["top_terms"].drop("term_id", "term_count")
+
+
+def fitted_term_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every word of five new models, with its observed count and those the model gives each topic.
+
+    The report is stored as ``term_report``, beside the ``vocabulary``, ``topics`` and ``mixtures``
+    that it follows from.
+    """
+    results = result_folder(spark, output_dir, "fitted_term_report", whole_tables=True)
+    with staging_scope(spark):
+        corpora = Corpora.fit(Inputs(spark, data_dir).prepared())
+        models = TopicModels.fit(corpora.vectors("doc_length"), SWEEP_TOPICS)
+        mixed = models.mixtures(SWEEP_TOPICS, "doc_length")
+        _, weighed = _weigh(models.topics, mixed, results.write("vocabulary", corpora.vocabulary))
+        counts = F.zip_with("topic_shares", "probs", lambda size, p: F.col("n_tokens") * size * p)
+        report = weighed.select(
+            *MODEL_KEY, "term_id", *TERM_COLUMNS, counts.alias("est_counts"), "saliency"
+        )
+        tables = {"topics": models.topics, "mixtures": mixed, "term_report": report}
+        return results.write_all(tables, by=MODEL_KEY)["term_report"]
 
 
 def choose_topic_count(
@@ -125,11 +151,17 @@ def choose_topic_count(
 def apply_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's posts' shares of the topics of their corpus's saved five-topic model."""
     vectors, saved = _under_saved_model(Inputs(spark, data_dir))
-    as_saved = TopicSettings(term_smoothing=0.0, tolerance=1e-12)
-    mixed = topics.infer_mixtures(vectors, saved, [DEFAULT_TOPICS], settings=as_saved)
+    mixed = topics.infer_mixtures(vectors, saved, [DEFAULT_TOPICS], settings=AS_SAVED)
     return mixed.select(*POST_KEY, F.posexplode("mixture").alias("topic", "share"))
 
 
+def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each saved model explains today's posts, to see when a refit is due."""
+    inputs = Inputs(spark, data_dir)
+    vectors = stage(features.vectorize(inputs.prepared(), inputs.table("saved_terms")))
+    return topics.perplexity(vectors, inputs.table("saved_topics"), AS_SAVED)
+
+
 def resume_topic_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -150,6 +182,14 @@ def resume_topic_fit(
     )
 
 
+def _weigh(fitted: DataFrame, mixed: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The topics' prevalence in the valid mixtures, and the named terms weighed by it."""
+    prevalence = stage(mixtures.topic_prevalence(mixtures.topic_totals(mixed, "doc_length")))
+    key = ["corpus", "term_id"]
+    named = diagnostics.normalize(fitted).join(vocabulary.select(*key, *TERM_COLUMNS), key)
+    return prevalence, diagnostics.weigh_by_prevalence(named, prevalence)
+
+
 def _under_saved_model(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The vectors of the posts that a saved five-topic model applies to, and those models."""
     saved, vocabulary = inputs.saved_model(DEFAULT_TOPICS)
