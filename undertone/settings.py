@@ -44,9 +44,18 @@ class ClassifierSettings:
     max_iter: int = 10
     l1_share: float = 0.5
 
-    @property
-    def l1_penalty(self) -> float:
-        return self.reg_param * self.l1_share
+
+@dataclass(frozen=True)
+class SplitSettings:
+    """The share of the posts that classifiers train on, and its folds for cross-validation."""
+
+    train_share: float = 0.8
+    folds: int = 10
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if not 0 < self.train_share <= 1 or self.folds < 2:
+            raise ValueError(f"Need a train_share above 0 and up to 1, and 2 or more folds: {self}")
 
 
 def settings_grid(
