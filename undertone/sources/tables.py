@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a stream skips files whose timestamp is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""

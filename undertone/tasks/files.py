@@ -1,5 +1,6 @@
-"""Writing CSV files into an inbox: whole ones from an archive, and pieces of large ones."""
+"""Examining CSV files, and writing whole ones or pieces of large ones into an inbox."""
 
+import csv
 import io
 import re
 import string
@@ -7,6 +8,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Row
@@ -15,6 +17,9 @@ from undertone.tasks.batches import Batches
 
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 QUOTE = b'"'
+# Compressed files cannot be entered in the middle, and Arrow can unpack only some kinds.
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 
 
 def corpus_folder(inbox: str, corpus: str) -> str:
@@ -30,40 +35,84 @@ def write_files(inbox_uri: str, files: Iterable[Row]) -> None:
         _publish(filesystem, corpus_folder(inbox, corpus), f"{file_id}.csv", csv_text.encode())
 
 
-def count_quotes(ranges: Batches) -> Batches:
-    """Count the ``quotes`` in the bytes from ``start`` to ``end`` of the file at ``uri``."""
+def read_headers(escape: str, files: Batches) -> Batches:
+    """Add the ``header`` of each file's ``uri``; null if it is empty or only Hadoop unpacks it."""
+    for batch in files:
+        headers = [_header(uri, escape) for uri in batch["uri"].to_pylist()]
+        yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
+
+
+def count_quotes(escape: bytes, ranges: Batches) -> Batches:
+    """Count the ``quotes`` in the bytes from ``start`` to ``end`` of the file at ``uri``.
+
+    ``sound`` tells whether each opens or closes a field, first supposing that the range begins
+    outside quotes and then that it begins inside them.
+    """
+    neighbours = list(b",\n" + QUOTE * (escape == QUOTE))
     for batch in ranges:
-        counts = []
+        counts, sound = [], []
         for row in batch.to_pylist():
+            start, end = row["start"], row["end"]
             with _open(row["uri"]) as file:
-                counts.append(_read(file, row["start"], row["end"]).count(QUOTE))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
-
-
-def write_pieces(inbox_uri: str, ranges: Iterable[Row]) -> None:
+                around = _unescaped(file, max(start - 1, 0), end + 2, escape)
+            data = np.frombuffer(b"\n" * (start == 0) + around + b"\n\n", np.uint8)
+            places = np.flatnonzero(data[1 : end - start + 1] == ord(QUOTE)) + 1
+            may_open = np.isin(data[places - 1], neighbours)
+            before_crlf = (data[places + 1] == ord("\r")) & (data[places + 2] == ord("\n"))
+            may_close = np.isin(data[places + 1], neighbours) | before_crlf
+            counts.append(len(places))
+            sound.append([may_open[n::2].all() and may_close[1 - n :: 2].all() for n in (0, 1)])
+        counted = batch.append_column("quotes", pa.array(counts, pa.int64()))
+        yield counted.append_column("sound", pa.array(sound, pa.list_(pa.bool_())))
+
+
+def write_pieces(inbox_uri: str, escape: bytes, ranges: Iterable[Row]) -> None:
     """Write the records that start in each byte range, under the header and name of their file."""
     filesystem, inbox = _locate(inbox_uri)
     for row in ranges:
         with _open(row.uri) as file:
-            header = _read(file, 0, _next_record(file, 0, 0))
-            start = _next_record(file, row.start, row.quotes_before)
-            end = _next_record(file, row.end, row.quotes_before + row.quotes)
+            header = _read(file, 0, _next_record(file, 0, 0, escape))
+            start = _next_record(file, row.start, row.quotes_before, escape)
+            end = _next_record(file, row.end, row.quotes_before + row.quotes, escape)
             content = header + _read(file, start, end)
         folder = f"{corpus_folder(inbox, row.corpus)}/piece={row.piece}"
         _publish(filesystem, folder, _locate(row.uri)[1].rpartition("/")[2], content)
 
 
-def _next_record(file: io.BufferedReader, position: int, quotes_before: int) -> int:
+def _header(uri: str, escape: str) -> list[str] | None:
+    suffix = re.search(COMPRESSED, uri)
+    codec = suffix and _CODECS.get(suffix[1].lower())
+    if suffix and not codec:
+        return None
+    filesystem, path = _locate(uri)
+    with filesystem.open_input_stream(path, codec) as stream:
+        text = io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", "replace", newline="")
+        lines = (line for line in text if line.strip())
+        return next(csv.reader(lines, escapechar=None if escape == '"' else escape), None)
+
+
+def _next_record(file: io.BufferedReader, position: int, quotes_before: int, escape: bytes) -> int:
     """Where the record after ``position`` starts: behind a line end that lies outside quotes."""
     file.seek(position)
-    for line in file:
+    while line := file.readline():
+        quotes_before += _unescaped(file, position, position + len(line), escape).count(QUOTE)
         position += len(line)
-        quotes_before += line.count(QUOTE)
         if quotes_before % 2 == 0 and line.strip():
             break
     return position
 
 
+def _unescaped(file: io.BufferedReader, start: int, end: int, escape: bytes) -> bytes:
+    """A range of bytes with its escape sequences blanked. Doubled quotes stay; they count evenly."""
+    if escape == QUOTE:
+        return _read(file, start, end)
+    first = start
+    while first and _read(file, first - 1, first) == escape:
+        first -= 1
+    blanked = _read(file, first, end).replace(escape * 2, b"  ").replace(escape + QUOTE, b"  ")
+    return blanked[start - first :]
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop writes it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
