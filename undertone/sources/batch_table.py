@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.operators.lookups import broadcast_if_small
-from undertone.sources.storage import finished_parts
+from undertone.sources.storage import finished_parts, stored_bytes
 
 
 @dataclass(frozen=True)
@@ -16,8 +16,9 @@ class BatchTable:
 
     Storing a batch costs as much as the batch, however large the table is, and storing it again
     after a stop changes nothing. With a ``key``, a row replaces earlier rows of the same key.
-    Every ``snapshot_interval`` batches the table is written out whole, so that readers merge only
-    a few folders; folders before the newest snapshot may then be retired.
+    Such a table is written out whole once the changes since the last snapshot span
+    ``snapshot_interval`` batches and outweigh it. So readers merge few changes, and all snapshots
+    together take at most about twice the space of the changes. ``superseded`` lists what can go.
     """
 
     spark: SparkSession
@@ -32,9 +33,16 @@ class BatchTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows``, at most one per key, as that batch. Fits ``foreachBatch``."""
         self._write("changes", rows, batch)
-        if (batch + 1) % self.snapshot_interval == 0 and batch not in self._snapshots():
+        if self.key and self._needs_snapshot(batch):
             self._write("snapshots", self.read(through=batch), batch)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a replay of its newest batch needs any more."""
+        newest = max(self.batches(), default=0)
+        base = max((batch for batch in self._snapshots() if batch < newest), default=0)
+        stored = {"changes": self.batches(), "snapshots": self._snapshots()}
+        return [self._folder(kind, b) for kind in stored for b in stored[kind] if b < base]
+
     def read(self, through: int | None = None) -> DataFrame:
         """The table after the batch ``through``, by default after the newest one."""
         changes = [batch for batch in self.batches() if through is None or batch <= through]
@@ -52,6 +60,14 @@ class BatchTable:
         same_key = [rows[name].eqNullSafe(replaced[name]) for name in self.key]
         return rows.join(replaced, same_key, "anti").unionByName(self._newest(later)).drop("_batch")
 
+    def _needs_snapshot(self, batch: int) -> bool:
+        last = max(self._snapshots(), default=-1)
+        if batch <= last or (batch - last) % self.snapshot_interval:
+            return False
+        since = [self._folder("changes", number) for number in range(last + 1, batch + 1)]
+        changed = sum(stored_bytes(self.spark, folder) for folder in since)
+        return changed >= stored_bytes(self.spark, self._folder("snapshots", last))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.option("recursiveFileLookup", "true").parquet(*folders)
 

@@ -16,8 +16,8 @@ from undertone.plans.inputs import Inputs
 from undertone.settings import DEFAULT_TOPICS
 from undertone.sources.archive import unpack_files
 from undertone.sources.csv_files import read_records, stream_inbox
-from undertone.sources.storage import stage, unused_path
-from undertone.sources.tables import SCHEMAS, spread
+from undertone.sources.storage import finished_parts, mark_finished, stage, unused_path
+from undertone.sources.tables import ANY_FILE_AGE, SCHEMAS, spread
 from undertone.streaming import feeds
 
 INSTALMENTS = 3
@@ -31,7 +31,7 @@ def stream_tweet_files(
     files = Inputs(spark, data_dir).table("tweet_files").dropna(subset="csv_text")
     if files.isEmpty():
         return feeds.timed_posts(read_records(spark, {}))
-    for instalment in _instalments(files, _seconds("arrived_at")):
+    for instalment in _instalments(files, _seconds("arrived_at"), feed):
         feed.catch_up(stream_inbox(spark, unpack_files(instalment, f"{feed.folder}/inbox")))
     return feed.read()
 
@@ -107,9 +107,10 @@ def _deliver_tweets(inputs: Inputs, feed: feeds.Feed) -> DataFrame:
 
 def _deliver(inputs: Inputs, table: str, arrival: Column, feed: feeds.Feed) -> DataFrame:
     inbox = f"{feed.folder}/inbox"
-    for instalment in _instalments(inputs.table(table), arrival):
+    reader = inputs.spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
+    for instalment in _instalments(inputs.table(table), arrival, feed):
         spread(instalment).write.mode("append").parquet(inbox)
-        feed.catch_up(inputs.spark.readStream.schema(SCHEMAS[table]).parquet(inbox))
+        feed.catch_up(reader.parquet(inbox))
     return feed.read()
 
 
@@ -117,12 +118,20 @@ def _seconds(time: str) -> Column:
     return F.unix_seconds(F.col(time).cast("timestamp"))
 
 
-def _instalments(history: DataFrame, arrival: Column) -> Iterator[DataFrame]:
-    """Cut a table into parts of similar size by a number that rises with the time of arrival."""
+def _instalments(history: DataFrame, arrival: Column, feed: feeds.Feed) -> Iterator[DataFrame]:
+    """Cut a table into parts of similar size by a number that rises with the time of arrival.
+
+    A history that the feed has already caught up with, known by its ids and times, gives none.
+    """
     levels = [part / INSTALMENTS for part in range(1, INSTALMENTS)]
-    borders = history.agg(F.percentile_approx(arrival, levels, 100)).first()[0] or []
+    hashes = F.sum(F.xxhash64(history.columns[0], arrival).cast("decimal(38,0)"))
+    borders, total = history.agg(F.percentile_approx(arrival, levels, 100), hashes).first()
+    receipts, fingerprint = f"{feed.folder}/delivered", int(total or 0)
+    if fingerprint in finished_parts(feed.spark, receipts, "history"):
+        return
     remaining = history
-    for border in sorted(set(borders)):
+    for border in sorted(set(borders or [])):
         yield remaining.where(arrival <= border)
         remaining = history.where(arrival > border)
     yield remaining
+    mark_finished(feed.spark, f"{receipts}/history={fingerprint}")

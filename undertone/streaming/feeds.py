@@ -7,6 +7,7 @@ does not depend on arrival order, batch borders or restarts.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from undertone.columns import MODEL_KEY, POST_KEY, TERM_KEY, TEXT_KEY, TOPIC_KEY
 from undertone.functions.sentiment import count_by_sentiment
 from undertone.operators import features, mixtures, preparation, scoring, sentiment, topics
-from undertone.operators.lookups import join_lookup
+from undertone.operators.lookups import fits_inline, join_lookup, join_salted
 from undertone.session import default_settings
 from undertone.sources.batch_table import BatchTable
 from undertone.sources.csv_files import parse_time, unusable_records, usable_records
-from undertone.sources.storage import stage, staging_scope
+from undertone.sources.storage import stage, staging_scope, stored_bytes
+from undertone.sources.tables import ANY_FILE_AGE
 from undertone.streaming.state import first_deliveries, start_query
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -32,12 +34,16 @@ class Feed(ABC):
 
     The checkpoint makes Spark replay an unfinished batch with the same rows under the same number,
     and the table stores a batch idempotently. Together they give exactly-once results.
+
+    Word lists too long to be part of a streaming query are joined to each batch by a query of its
+    own, which relays the rows through a folder. A replayed batch only adds repeats there.
     """
 
     spark: SparkSession
     folder: str
 
     key: ClassVar[Sequence[str]] = ()
+    word_lists: ClassVar[Sequence[str]] = ()
 
     @property
     def table(self) -> BatchTable:
@@ -45,7 +51,7 @@ class Feed(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume following ``stream``, with the arguments of Spark's ``trigger``."""
-        writers = self._writers(stream)
+        writers = [writer for step in self._steps(stream) for writer in step]
         return [start_query(self.spark, w.trigger(**trigger) if trigger else w) for w in writers]
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -53,21 +59,53 @@ class Feed(ABC):
         # Spark would start a task for every file of a batch, only to look up its size.
         listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, listing):
-            queries = self.start(stream, availableNow=True)
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
+            for step in self._steps(stream):
+                queries = [start_query(self.spark, w.trigger(availableNow=True)) for w in step]
+                try:
+                    for query in queries:
+                        query.awaitTermination()
+                finally:
+                    for query in queries:
+                        query.stop()
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.table.read()
 
+    def _apply_lists(self, rows: DataFrame) -> DataFrame:
+        """The work on single rows that needs the ``word_lists``."""
+        return rows
+
     @abstractmethod
     def _changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming query whose new and updated rows are stored."""
+        """The streaming query on those rows whose new and updated rows are stored."""
+
+    def _steps(self, stream: DataFrame) -> list[list[DataStreamWriter]]:
+        """The feed's queries. Those of a later step read what an earlier one writes."""
+        if not self._relays:
+            return [self._writers(self._apply_lists(stream))]
+        relay = f"{self.folder}/relay"
+
+        def pass_on(rows: DataFrame, _batch: int) -> None:
+            self._apply_lists(rows).write.mode("append").parquet(relay)
+
+        if not stored_bytes(self.spark, relay):
+            pass_on(self.spark.createDataFrame([], stream.schema), 0)
+        writer = stream.writeStream.foreachBatch(pass_on)
+        reader = self.spark.readStream.schema(self.spark.read.parquet(relay).schema)
+        return [
+            [writer.option("checkpointLocation", f"{relay}_checkpoint")],
+            self._writers(reader.options(**ANY_FILE_AGE).parquet(relay)),
+        ]
+
+    @cached_property
+    def _relays(self) -> bool:
+        fit = all(fits_inline(getattr(self, name)) for name in self.word_lists)
+        if stored_bytes(self.spark, f"{self.folder}/relay"):
+            return True
+        if not fit and stored_bytes(self.spark, f"{self.folder}/checkpoint"):
+            raise ValueError("The word lists are not those that this feed began with.")
+        return not fit
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         self.table.upsert(changes, batch)
@@ -105,10 +143,21 @@ class PreparedPostFeed(Feed):
     lexicon: DataFrame
 
     key = TEXT_KEY
+    word_lists = ("stop_words", "lexicon")
+
+    def _apply_lists(self, rows: DataFrame) -> DataFrame:
+        cleaned = preparation.clean_posts(preparation.select_posts(rows), self.stop_words)
+        scored = sentiment.score_polarity(cleaned, self.lexicon)
+        return scored.select(*POST_KEY, "clean_text", "polarity")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        posts = preparation.select_posts(stream)
-        return preparation.prepare_posts(posts, self.stop_words, self.lexicon)
+        return sentiment.label_polarity(preparation.dedup_posts(stream)).drop("polarity")
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        with staging_scope(self.spark):
+            # The join with a long list reads the changes twice.
+            posts = stage(changes) if self._relays else changes
+            self.table.upsert(preparation.tokenize(posts, self.stop_words).drop("words"), batch)
 
 
 @dataclass
@@ -118,13 +167,16 @@ class HourlySentimentFeed(Feed):
     lexicon: DataFrame
 
     key = ("corpus", "hour_start")
+    word_lists = ("lexicon",)
 
-    def _changes(self, stream: DataFrame) -> DataFrame:
-        posts = preparation.drop_empty(preparation.select_posts(stream, keep=["created_at"]))
-        labelled = sentiment.label_polarity(sentiment.score_polarity(posts, self.lexicon)).select(
+    def _apply_lists(self, rows: DataFrame) -> DataFrame:
+        posts = preparation.drop_empty(preparation.select_posts(rows, keep=["created_at"]))
+        return sentiment.label_polarity(sentiment.score_polarity(posts, self.lexicon)).select(
             *POST_KEY, "sentiment", _full_hour(F.col("created_at")).alias("hour_start")
         )
-        return first_deliveries(labelled, POST_KEY).groupBy(*self.key).agg(*count_by_sentiment())
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream, POST_KEY).groupBy(*self.key).agg(*count_by_sentiment())
 
 
 def _full_hour(time: Column) -> Column:
@@ -133,27 +185,33 @@ def _full_hour(time: Column) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
-def _new_texts(stream: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """One tokenized post for each cleaned text that its corpus has not had before."""
-    cleaned = preparation.clean_posts(preparation.select_posts(stream), stop_words)
-    return preparation.tokenize(first_deliveries(cleaned.drop("text"), TEXT_KEY), stop_words)
+@dataclass
+class TokenFeed(Feed):
+    """A feed that works on the tokens of tweets."""
+
+    stop_words: DataFrame
+
+    word_lists = ("stop_words",)
+
+    def _apply_lists(self, rows: DataFrame) -> DataFrame:
+        cleaned = preparation.clean_posts(preparation.select_posts(rows), self.stop_words)
+        tokenized = preparation.tokenize(cleaned, self.stop_words)
+        return tokenized.select(*POST_KEY, "clean_text", "tokens")
 
 
 @dataclass
-class TermStatisticsFeed(Feed):
+class TermStatisticsFeed(TokenFeed):
     """From tweets: every term's counts over the distinct texts, and its IDF weight.
 
     Each new text changes all IDF weights, so only counts are stored and weights follow on reading.
     """
 
-    stop_words: DataFrame
-
     key = TERM_KEY
     # Every text gets this term, so that its frequency is the number of texts. No token is empty.
     EVERY_TEXT = ""
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        texts = _new_texts(stream, self.stop_words)
+        texts = first_deliveries(stream, TEXT_KEY, hot=True)
         return features.term_statistics(
             texts.withColumn("tokens", F.array_append("tokens", self.EVERY_TEXT))
         )
@@ -168,16 +226,13 @@ class TermStatisticsFeed(Feed):
 
 
 @dataclass
-class PredictionFeed(Feed):
+class PredictionFeed(TokenFeed):
     """From tweets: each post's prediction under the ``term_weights`` of a saved classifier."""
 
-    stop_words: DataFrame
     term_weights: DataFrame
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        cleaned = preparation.clean_posts(preparation.select_posts(stream), self.stop_words)
-        new = first_deliveries(cleaned.drop("text"), POST_KEY)
-        return preparation.tokenize(new, self.stop_words).select(*POST_KEY, "tokens")
+        return first_deliveries(stream.drop("clean_text"), POST_KEY)
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         self.table.upsert(scoring.score_posts(changes, self.term_weights), batch)
@@ -198,7 +253,7 @@ class TopicPrevalenceFeed(Feed):
 
 
 @dataclass
-class TopicModelFeed(Feed):
+class TopicModelFeed(TokenFeed):
     """From tweets: the ``k``-topic models, which start as ``saved`` and learn from each new text.
 
     This is stepwise expectation maximization (Cappe and Moulines, 2009). A batch's weights are
@@ -207,7 +262,6 @@ class TopicModelFeed(Feed):
     Unlike the other feeds, the result depends on where the batches are cut.
     """
 
-    stop_words: DataFrame
     vocabulary: DataFrame
     saved: DataFrame
     k: int
@@ -221,15 +275,19 @@ class TopicModelFeed(Feed):
         return BatchTable(self.spark, f"{self.folder}/table", self.key, snapshot_interval=5)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return _new_texts(stream, self.stop_words).select(*POST_KEY, "tokens")
+        return first_deliveries(stream, TEXT_KEY, hot=True).select(*POST_KEY, "tokens")
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         current = self.table.read(through=batch - 1) if batch else self.saved
         with staging_scope(self.spark):
             self.table.upsert(self._learn(current.where(F.col("k") == self.k), changes), batch)
 
+    @cached_property
+    def _vectorizer(self) -> features.Vectorizer:
+        return features.Vectorizer(self.vocabulary)
+
     def _learn(self, current: DataFrame, texts: DataFrame) -> DataFrame:
-        vectors = stage(features.vectorize(texts, self.vocabulary))
+        vectors = stage(self._vectorizer.apply(texts))
         learned = topics.expected_weights(vectors, current, self.k)
         fading = vectors.groupBy("corpus").agg(
             F.pow(0.5, F.count("*") / self.half_life).alias("retained")
@@ -239,8 +297,6 @@ class TopicModelFeed(Feed):
             F.coalesce("learned", F.array_repeat(F.lit(0.0), "k")),
             lambda old, new: F.coalesce("retained", F.lit(1.0)) * old + new,
         )
-        return (
-            current.join(learned.withColumnRenamed("weights", "learned"), list(self.key), "left")
-            .join(fading, "corpus", "left")
-            .select(*self.key, weights.alias("weights"))
-        )
+        both = current.join(learned.withColumnRenamed("weights", "learned"), list(self.key), "left")
+        faded = join_salted(both, fading, ["corpus"], "left", "term_id")
+        return faded.select(*self.key, weights.alias("weights"))

@@ -31,13 +31,14 @@ def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery
         return writer.start()
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: Sequence[str], hot: bool = False) -> DataFrame:
     """The first row of each key, however late the others come. The state holds a digest per key.
 
-    Streaming deduplication sends all rows of a key to one task. Each task therefore drops the
-    repeats among its own rows first, so that a mass-posted text cannot flood that task.
+    Streaming deduplication sends all rows of a key to one task. Where keys can be ``hot``, as a
+    mass-posted text is, each task therefore drops the repeats among its own rows first.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*key)), 256))
     keyed = stream.withColumn("_digest", digest)
-    thinned = keyed.mapInArrow(partial(drop_repeats, "_digest"), keyed.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+    if hot:
+        keyed = keyed.mapInArrow(partial(drop_repeats, "_digest"), keyed.schema)
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
