@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from tests import planted
+from tests.support import assert_rows
 from undertone.cli import main
 from undertone.jobs import JOBS
 
@@ -23,28 +24,36 @@ def test_a_job_stores_or_shows_its_result(spark, data_dirs, tmp_path, capsys):
     assert "n_with_tokens" in capsys.readouterr().out
 
 
-def test_study_of_files_without_ids(spark, tmp_path, capsys):
+def test_a_study_of_files_without_ids_stores_models_that_repeat_its_predictions(
+    spark, tmp_path, capsys
+):
     with open(tmp_path / "posts.csv", "w", newline="") as file:
         texts = ["\n".join(tokens) for *_, tokens in planted.planted_rows(["c"])]
         csv.writer(file).writerows([("Corpus", "post.text"), *[("old", t) for t in texts * 2]])
+    files = ["--corpus", f"north={tmp_path}/posts.csv", "--text-column", "post.text"]
     main(
         [
-            *["study", "--corpus", f"north={tmp_path}/posts.csv", "--output", f"{tmp_path}/out"],
-            *["--text-column", "post.text", "--topics", "2", "--classifier-topics", "3"],
-            *["--iterations", "3"],
+            *["study", *files, "--output", f"{tmp_path}/out", "--iterations", "3"],
+            *["--topics", "2", "--classifier-topics", "3", "--folds", "3", "--train-share", "0.6"],
         ]
     )
     scores = spark.read.parquet(f"{tmp_path}/out/scores").collect()
     assert [(row.corpus, row.n_posts) for row in scores] == [("north", 300)] * 2
-    assert min(row.auc for row in scores) > 0.9
+    assert min(row.auc for row in scores) > 0.9 and 90 < scores[0].n_validation < 150
+    assert spark.read.parquet(f"{tmp_path}/out/fold_scores").count() == 2 * 3
     assert "topics" in capsys.readouterr().out
 
+    main(["score", *files, "--models", f"{tmp_path}/out/models", "--output", f"{tmp_path}/new"])
+    validated = spark.read.parquet(f"{tmp_path}/out/validation_predictions")
+    scored = spark.read.parquet(f"{tmp_path}/new/predictions").join(validated, "doc_id", "semi")
+    assert_rows(scored.select(*validated.columns), validated.collect())
 
-def test_corpora_with_different_headers_are_refused(spark, tmp_path):
+
+def test_a_corpus_without_the_text_column_is_refused(spark, tmp_path):
     (tmp_path / "a").write_text("id,tweet\n")
-    (tmp_path / "b").write_text("tweet,id\n")
+    (tmp_path / "b").write_text("words,id\n")
     corpora = [f"--corpus={name}={tmp_path / name}" for name in "ab"]
-    with pytest.raises(SystemExit, match="different headers"):
+    with pytest.raises(ValueError, match="tweet.* not in .*/b"):
         main(["study", *corpora, "--output", f"{tmp_path}/out"])
 
 

@@ -1,11 +1,13 @@
-"""The command line: run the study on CSV files, or any job on a folder of tables."""
+"""The command line: study or score CSV files, or run any job on a folder of tables."""
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from undertone.jobs import JOBS, stores_tables, summary
+from undertone.plans.models import ModelStore, score_records
 from undertone.plans.study import Study
 from undertone.session import build_session
 from undertone.settings import (
@@ -13,9 +15,11 @@ from undertone.settings import (
     STUDY_GRID,
     SWEEP_TOPICS,
     TUNING_GRID,
+    SplitSettings,
     TopicSettings,
 )
-from undertone.sources.csv_files import CsvLayout, read_header
+from undertone.sources.csv_files import DOUBLED, CsvInput, CsvLayout, read_header, read_records
+from undertone.sources.results import ResultFolder
 from undertone.sources.word_lists import english_lexicon, english_stop_words
 
 MAX_PRINTED_SCORES = 1000
@@ -32,24 +36,47 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
-    locations = dict(options.corpus)
-    header, *others = {read_header(spark, location) for location in locations.values()}
-    if others:
-        raise SystemExit(f"The corpora have different headers: {header} and {others[0]}")
-    read = spark.read.parquet
+    inputs, layout = _files(spark, options)
     study = Study(
-        lexicon=read(options.lexicon) if options.lexicon else english_lexicon(spark),
-        stop_words=read(options.stop_words) if options.stop_words else english_stop_words(spark),
-        layout=CsvLayout(header, options.text_column, options.id_column, options.strict_quotes),
+        **_word_lists(spark, options),
+        layout=layout,
         topic_counts=options.topics,
         classifier_topics=options.classifier_topics,
         topic_settings=TopicSettings(iterations=options.iterations, seed=options.seed),
         grid=TUNING_GRID if options.tune else STUDY_GRID,
+        split=SplitSettings(options.train_share, options.folds, options.seed),
     )
-    scores = study.run(locations, options.output)
+    scores = study.run(inputs, options.output)
     scores.orderBy("corpus", "feature_set").show(MAX_PRINTED_SCORES, truncate=False)
 
 
+def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs, layout = _files(spark, options)
+    results = ResultFolder(options.output, whole_tables=True)
+    records, store = read_records(spark, inputs, layout), ModelStore(spark, options.models)
+    scored = score_records(store, records, results, layout=layout, **_word_lists(spark, options))
+    results.write("predictions", scored)
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> tuple[dict, CsvLayout]:
+    """Each corpus's input, and the columns of the first, which the others are read by."""
+    escapes = dict(options.escape)
+    inputs = {name: CsvInput(path, escapes.pop(name, DOUBLED)) for name, path in options.corpus}
+    if escapes:
+        raise SystemExit(f"--escape names corpora that were not given: {sorted(escapes)}")
+    first = next(iter(inputs.values()))
+    header = read_header(spark, first.location, first.escape)
+    return inputs, CsvLayout(header, options.text_column, options.id_column)
+
+
+def _word_lists(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    read = spark.read.parquet
+    return {
+        "lexicon": read(options.lexicon) if options.lexicon else english_lexicon(spark),
+        "stop_words": read(options.stop_words) if options.stop_words else english_stop_words(spark),
+    }
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     folders = [options.data, options.output] if stores_tables(job) else [options.data]
@@ -60,11 +87,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
-def _named_location(argument: str) -> tuple[str, str]:
-    name, _, location = argument.partition("=")
-    if not name or not location:
-        raise argparse.ArgumentTypeError(f"expected NAME=LOCATION, got {argument!r}")
-    return name, location
+def _named_value(argument: str) -> tuple[str, str]:
+    name, _, value = argument.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {argument!r}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,27 +108,39 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="find out whether topics help to classify sentiment")
     study.set_defaults(action=_run_study)
-    study.add_argument(
-        "--corpus",
-        required=True,
-        action="append",
-        type=_named_location,
-        metavar="NAME=LOCATION",
-        help="a corpus and its CSV file or folder; give it once per corpus",
-    )
+    _add_file_arguments(study)
     study.add_argument("--output", required=True, help="folder for models, reports and scores")
-    study.add_argument("--text-column", default="tweet", help="default: %(default)s")
-    study.add_argument("--id-column", help="column of whole numbers; default: a hash of the text")
-    study.add_argument(
-        "--strict-quotes",
-        action="store_true",
-        help="fields with quotes are always quoted, so that many tasks can share a large file",
-    )
-    study.add_argument("--lexicon", help="Parquet table (word, polarity, intensity)")
-    study.add_argument("--stop-words", help="Parquet table (list_name, word)")
     study.add_argument("--topics", type=int, nargs="+", default=SWEEP_TOPICS, metavar="K")
     study.add_argument("--classifier-topics", type=int, default=CLASSIFIER_TOPICS, metavar="K")
     study.add_argument("--iterations", type=int, default=TopicSettings.iterations)
-    study.add_argument("--seed", type=int, default=TopicSettings.seed)
+    study.add_argument("--train-share", type=float, default=SplitSettings.train_share)
+    study.add_argument("--folds", type=int, default=SplitSettings.folds)
+    study.add_argument("--seed", type=int, default=TopicSettings.seed, help="of topics and split")
     study.add_argument("--tune", action="store_true", help="try twelve classifier settings")
+
+    score = commands.add_parser("score", help="score new CSV files with the models of a study")
+    score.set_defaults(action=_score_files)
+    _add_file_arguments(score)
+    score.add_argument("--models", required=True, help="the folder 'models' in a study's output")
+    score.add_argument("--output", required=True, help="folder for predictions and quarantine")
     return parser
+
+
+def _add_file_arguments(command: argparse.ArgumentParser) -> None:
+    per_corpus = partial(command.add_argument, action="append", type=_named_value)
+    per_corpus(
+        "--corpus",
+        required=True,
+        metavar="NAME=LOCATION",
+        help="a corpus and its CSV file or folder; give it once per corpus",
+    )
+    per_corpus(
+        "--escape",
+        default=[],
+        metavar="NAME=CHARACTER",
+        help="what stands before a quote inside a corpus's fields; default: another quote",
+    )
+    command.add_argument("--text-column", default="tweet", help="default: %(default)s")
+    command.add_argument("--id-column", help="column of whole numbers; default: a hash of the text")
+    command.add_argument("--lexicon", help="Parquet table (word, polarity, intensity)")
+    command.add_argument("--stop-words", help="Parquet table (list_name, word)")

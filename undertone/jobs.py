@@ -11,6 +11,7 @@ from undertone.plans import (
     evaluation,
     features,
     ingestion,
+    models,
     preparation,
     profiles,
     study,
@@ -29,6 +30,7 @@ _MODULES = (
     topics,
     diagnostics,
     classification,
+    models,
     evaluation,
     backfill,
 )
