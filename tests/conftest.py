@@ -10,6 +10,7 @@ from undertone.session import build_session
 from undertone.sources.tables import read_table
 
 CONCURRENT_JOBS = 6
+SCALES = {"small": "sf0.001", "medium": "sf0.01"}
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +31,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Looks the realistic tables up only when asked, so other tests need no TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        return f"{os.environ['TEST_DATA_DIR']}/{SCALES[name]}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
-    """Folders of input tables: two realistic ones, and three that the tests build."""
-    return {
-        "small": f"{os.environ['TEST_DATA_DIR']}/sf0.001",
-        "medium": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
-        "random": write_tables(tmp_path_factory.mktemp("random"), RandomTables(seed=1).rows),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Folders of input tables: the realistic ones in SCALES, and three that the tests build."""
+    return DataDirs(
+        odd=write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
+        random=write_tables(tmp_path_factory.mktemp("random"), RandomTables(seed=1).rows),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session")
