@@ -9,10 +9,10 @@ def brute_force(sentence_lists):
     seen = set()
     for parts in sentence_lists:
         plain, gone = [part.lower().strip(" \t\n\v\f\r") for part in parts], set()
-        for length in (1, 2, 3):
+        for length in (1, 2, 3, 4):
             for start in range(len(parts) - length + 1):
                 span = tuple(plain[start : start + length])
-                if length == 3 or len(" ".join(span).encode().split()) >= 50:
+                if length == 4 or len(" ".join(span).encode().split()) >= 30:
                     gone.update(range(start, start + length) if span in seen else ())
                     seen.add(span)
         yield "".join(part for n, part in enumerate(parts) if n not in gone)
@@ -31,13 +31,14 @@ def test_sentences_end_at_stops_and_lines_and_lose_nothing(spark):
 
 
 def test_later_occurrences_go_and_the_first_stays_in_an_untidy_table(spark):
-    passage, pair, rambling, long = prose("p", 4), prose("q", 2), prose("r", 1, 60), prose(0, 5000)
+    passage, short, rambling, long = prose("p", 5), prose("q", 3), prose("r", 1, 60), prose(0, 5000)
+    shouted = passage.upper().replace(". ", ".  ")
     cases = [
-        (f"{prose(1)} {passage}\n{pair}\n{rambling}", None),
-        (f"{prose(2)}\n{passage.upper().replace('. ', '.  ')}\n{prose(3)}", f"{prose(2)}\n{prose(3)}"),
-        (f"{prose(4)} {pair} {prose(5)}", None),
+        (f"{prose(1)} {passage}\n{short}\n{rambling}", None),
+        (f"{prose(2)}\n{shouted}\n{prose(3)}", f"{prose(2)}\n{prose(3)}"),
+        (f"{prose(4)} {short} {prose(5)}", None),
         (f"{prose(6)} {rambling}", f"{prose(6)} "),
-        (f"{prose(7, 3)} Between. {prose(7, 3)}", f"{prose(7, 3)} Between. "),
+        (f"{prose(7, 4)} Between. {prose(7, 4)}", f"{prose(7, 4)} Between. "),
         (long, None),
         (long, ""),
         *((text, None) for text in ODD_TEXTS * 2),
@@ -45,13 +46,13 @@ def test_later_occurrences_go_and_the_first_stays_in_an_untidy_table(spark):
     result = by_id(remove_repeated_sentences(untidy(documents(spark, [c[0] for c in cases]))))
     expected = [(text or "") if rest is None else rest for text, rest in cases]
     assert {n: row.text for n, row in result.items()} == dict(enumerate(expected))
-    assert result[1][1:4] == (20, 4, [(8, 12)])
+    assert result[1][1:4] == (21, 5, [(8, 13)])
 
 
 def test_a_passage_in_most_documents_stays_once(spark, many_partitions):
-    texts = [f"{prose(n, 1)} {prose('hot', 3)}" for n in range(500)]
+    texts = [f"{prose(n, 1)} {prose('hot', 4)}" for n in range(500)]
     result = by_id(remove_repeated_sentences(documents(spark, texts)))
-    assert [result[n].n_removed for n in range(500)] == [0] + [3] * 499
+    assert [result[n].n_removed for n in range(500)] == [0] + [4] * 499
 
 
 def test_the_job_on_a_whole_corpus(spark, corpus_dir):

@@ -14,14 +14,15 @@ _WHITE_SPACE = " \t\n\v\f\r"
 
 
 def remove_repeated_sentences(
-    documents: DataFrame, span_sentences: int = 3, long_span_words: int = 50
+    documents: DataFrame, span_sentences: int = 4, long_span_words: int = 30
 ) -> DataFrame:
     """Remove every sentence that is covered by a repeated span other than its first occurrence.
 
     A span is any run of ``span_sentences`` consecutive sentences. So that a passage of few but
-    long sentences is not missed, a shorter run is one too if it has ``long_span_words`` words.
-    Sentences are compared in lower case, without the white space around them. The first
-    occurrence is that in the lowest ``doc_id``, and there the earliest.
+    long sentences is not missed, a shorter run is one too if it has ``long_span_words`` words. The
+    defaults leave a stock line of a few short sentences alone. Sentences are compared in lower
+    case, without the white space around them. The first occurrence is that in the lowest
+    ``doc_id``, and there the earliest.
 
     Returns ``doc_id``, ``n_sentences``, ``n_removed``, the maximal ``removed`` runs as sentence
     numbers ``(start, end)`` from 0 with exclusive ends, and the remaining ``text``. Kept sentences
@@ -92,7 +93,7 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     repeated = summarize(spans, _SPAN_KEY, "doc_id", first_doc).where("n_rows > 1")
     earliest = F.min("start").over(Window.partitionBy("doc_id", *_SPAN_KEY))
     return (
-        join_summary(spans, repeated, _SPAN_KEY, "doc_id")
+        join_summary(spans, stage(repeated), _SPAN_KEY, "doc_id")
         .repartition("doc_id")
         .withColumn("earliest", earliest)
         .where("doc_id > first_doc OR start > earliest")
