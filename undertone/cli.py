@@ -1,12 +1,12 @@
 """The command line: study or score CSV files, or run any job on a folder of tables."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undertone.jobs import JOBS, stores_tables, summary
+from undertone.jobs import JOBS, Job, stores_tables, summary
 from undertone.plans.models import ModelStore, score_records
 from undertone.plans.study import Study
 from undertone.session import build_session
@@ -25,11 +25,11 @@ from undertone.sources.word_lists import english_lexicon, english_stop_words
 MAX_PRINTED_SCORES = 1000
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, by default that of the process."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run the command in ``argv``, by default that of the process, with a catalogue of jobs."""
+    options = _parser(jobs).parse_args(argv)
     if options.command == "jobs":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:26}{summary(job)}")
     else:
         options.action(build_session(options.master), options)
@@ -77,8 +77,8 @@ def _word_lists(spark: SparkSession, options: argparse.Namespace) -> dict[str, D
     }
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+def _run_job(jobs: Mapping[str, Job], spark: SparkSession, options: argparse.Namespace) -> None:
+    job = jobs[options.job]
     folders = [options.data, options.output] if stores_tables(job) else [options.data]
     result = job(spark, *folders)
     if options.output:
@@ -94,15 +94,15 @@ def _named_value(argument: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="undertone", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of the deployment")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
     run = commands.add_parser("run", help="run a job on a folder of tables")
-    run.set_defaults(action=_run_job)
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name listed by 'jobs'")
+    run.set_defaults(action=partial(_run_job, jobs))
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name listed by 'jobs'")
     run.add_argument("--data", required=True, help="folder with the <table>.parquet inputs")
     run.add_argument("--output", help="folder for the result; without it the first rows are shown")
 

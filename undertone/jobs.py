@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,14 +36,19 @@ _MODULES = (
     backfill,
 )
 
-# A job is a public function of those modules that takes (spark, data_dir).
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' jobs by name: their public functions that take ``(spark, data_dir)``."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def stores_tables(job: Job) -> bool:

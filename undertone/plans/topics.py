@@ -49,7 +49,8 @@ def write_topic_reports(
     ``mixed`` has the posts' mixtures and ``doc_length``. Invalid mixtures are counted and left out.
     """
     prevalence, weighed = _weigh(fitted, mixed, vocabulary)
-    measures = diagnostics.term_measures(weighed := stage(weighed))
+    weighed = stage(weighed)
+    measures = diagnostics.term_measures(weighed)
 
     def write(**tables: DataFrame) -> dict[str, DataFrame]:
         return results.write_all(tables, by=MODEL_KEY)
@@ -182,7 +183,9 @@ def resume_topic_fit(
     )
 
 
-def _weigh(fitted: DataFrame, mixed: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _weigh(
+    fitted: DataFrame, mixed: DataFrame, vocabulary: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The topics' prevalence in the valid mixtures, and the named terms weighed by it."""
     prevalence = stage(mixtures.topic_prevalence(mixtures.topic_totals(mixed, "doc_length")))
     key = ["corpus", "term_id"]

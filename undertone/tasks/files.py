@@ -103,7 +103,7 @@ def _next_record(file: io.BufferedReader, position: int, quotes_before: int, esc
 
 
 def _unescaped(file: io.BufferedReader, start: int, end: int, escape: bytes) -> bytes:
-    """A range of bytes with its escape sequences blanked. Doubled quotes stay; they count evenly."""
+    """A range of bytes with its escapes blanked. Doubled quotes stay, as they count evenly."""
     if escape == QUOTE:
         return _read(file, start, end)
     first = start
