@@ -13,7 +13,7 @@ VOCABULARY = ["".join(parts) for n in (2, 3, 4) for parts in product(_SYLLABLES,
 
 # Names that operators use for columns of their own.
 CLASHING_NAMES = [
-    *"score size start end words node root block taken count choice label item slot".split(),
+    *"score size start end words node root block taken count chosen label item slot".split(),
     *["fingerprint", "component_id", "_salt", "odd.name"],
 ]
 

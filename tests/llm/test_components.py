@@ -25,7 +25,7 @@ def test_chains_hubs_and_loops_across_tasks(spark, many_partitions, links_per_ta
     random.Random(2).shuffle(links)
     found = connected_components(spark.createDataFrame(links, LINK_SCHEMA), links_per_task)
     expected = smallest_reachable({*np.ravel(links)}, links)
-    assert sorted(map(tuple, found.collect())) == sorted(i for i in expected.items() if i[0] != i[1])
+    assert sorted(found.collect()) == sorted(i for i in expected.items() if i[0] != i[1])
 
 
 def test_a_hot_group_is_joined_and_gathered_in_parts(spark, many_partitions):

@@ -1,4 +1,5 @@
 import random
+from itertools import cycle
 
 import pandas as pd
 import pytest
@@ -54,7 +55,7 @@ def test_capped_targets_are_met_to_the_word(mix):
 
 def test_slots_hold_equal_blocks_and_every_prefix_keeps_the_proportions(mix):
     pieces = mix.schedule.fillna("null", "source").orderBy("slot", "position").toPandas()
-    assert (pieces.groupby("slot").n_words.cumsum() - pieces.n_words).equals(pieces.position.rename("n_words"))
+    assert (pieces.groupby("slot").n_words.cumsum() == pieces.position + pieces.n_words).all()
     assert not pieces.duplicated(["doc_id", "epoch", "first_word"]).any()
     slots = pieces.groupby(["slot", "source"], as_index=False).n_words.sum()
     assert slots.slot.is_unique
@@ -64,8 +65,8 @@ def test_slots_hold_equal_blocks_and_every_prefix_keeps_the_proportions(mix):
 
 
 def test_the_seed_decides_the_mix_and_partitioning_does_not(uneven, mix, many_partitions):
-    weights = repeating_weights(uneven, (5, 2, 1))
-    same, other = (mix_sources(uneven.repartition(7), weights, 1, 3, BLOCK, seed) for seed in (1, 2))
+    weights, redealt = repeating_weights(uneven, (5, 2, 1)), uneven.repartition(7)
+    same, other = (mix_sources(redealt, weights, block_words=BLOCK, seed=seed) for seed in (1, 2))
     assert {*mix.schedule.collect()} == {*same.schedule.collect()} != {*other.schedule.collect()}
 
 
@@ -82,7 +83,7 @@ def test_the_job_on_a_whole_corpus(spark, corpus_dir, jvm_only):
     usage = queries.source_mix(spark, corpus_dir).toPandas().set_index("doc_id").sort_index()
     assert usage["size"].tolist() == [len(text.encode().split()) for text in given.text]
     sizes = usage["size"].groupby(given.source).sum()
-    targets = water_filled(sizes, {s: (5, 2, 1)[n % 3] for n, s in enumerate(sizes.index)}, sizes.sum())
+    targets = water_filled(sizes, dict(zip(sizes.index, cycle([5, 2, 1]))), sizes.sum())
     assert usage.source_size.tolist() == given.source.map(sizes).tolist()
     assert usage.target.tolist() == pytest.approx(given.source.map(targets).tolist())
     assert usage.taken.groupby(given.source).sum().to_dict() == pytest.approx(targets, abs=0.51)

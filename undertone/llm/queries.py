@@ -60,7 +60,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from each document the runs of three sentences that occurred before."""
+    """Remove from each document the runs of sentences that occurred before."""
     return remove_repeated_sentences(_documents(spark, data_dir))
 
 
@@ -93,10 +93,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leak_report(documents, find_leaks(documents, items))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The toxicity classifier of a folder's documents and those labels that are not held out."""
-    labels = _training_labels(spark, data_dir, "toxic", _in_fold(*TOXICITY_HOLDOUT))
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    labels = _training_labels(spark, folder, "toxic", _in_fold(*TOXICITY_HOLDOUT))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def weighted_mix(documents: DataFrame) -> Mix:

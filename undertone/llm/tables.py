@@ -34,8 +34,9 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     named = rows.where(F.col(id_column).isNotNull())
     if not named.groupBy(id_column).count().where("count > 1").count():
         return named
-    choice = F.struct(F.col(content).alias("content"), F.struct(*map(quoted, rows.columns)))
-    return named.groupBy(id_column).agg(F.max(choice).alias("choice")).select("choice.col2.*")
+    row = F.struct(*map(quoted, rows.columns))
+    chosen = F.max_by(row, F.struct(content, F.to_json(row))).alias("chosen")
+    return named.groupBy(id_column).agg(chosen).select("chosen.*")
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

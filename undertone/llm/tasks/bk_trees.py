@@ -54,7 +54,8 @@ def _search(trees: pa.RecordBatch, radius: int) -> Iterator[np.ndarray]:
     sizes = list_lengths(trees["members"])
     edges, children = _edges(held, trees["parents"].flatten().to_numpy(), sizes)
 
-    seeker, at = np.arange(len(sought)), np.repeat(starts_of(sizes), list_lengths(trees["visitors"]))
+    seeker = np.arange(len(sought))
+    at = np.repeat(starts_of(sizes), list_lengths(trees["visitors"]))
     while len(seeker):
         distances = np.bitwise_count(sought[seeker] ^ held[at])
         near = distances <= radius

@@ -55,9 +55,8 @@ def split_words(texts: pa.Array, marks: bool = False) -> Words:
 
     Scripts written without spaces give one word per character. Null texts have no words.
     """
-    data = arrays.concatenated(
-        spaced := pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")), "", " ")
-    )
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts.fill_null("")), "", " ")
+    data = arrays.concatenated(spaced)
     octets = arrays.sliding(data, "<u8")
     kinds, ideographs = _byte_kinds(data, octets)
     heads = arrays.run_heads(kinds)
