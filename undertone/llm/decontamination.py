@@ -73,8 +73,8 @@ def find_leaks(
         passes = [spark.createDataFrame(leaks.MATCHES.empty_table(), schema)]
         for shard in range(shards := ceil((n_words or 0) / settings.index_words)):
             members = hashed.where(F.pmod("item", F.lit(shards)) == shard)
-            if index := _index(members, idf, n_words / n_entries):
-                search = partial(index.matches, settings.min_score, settings.ngram)
+            if index := _index(members, idf, n_words / n_entries, settings.ngram):
+                search = partial(index.matches, settings.min_score)
                 passes.append(stage(texts.mapInArrow(search, schema)))
         names = hashed.select("item", "item_id", "length")
         matches = join_lookup(reduce(DataFrame.union, passes), names, ["item"])
@@ -129,10 +129,12 @@ def _idf(hashed: DataFrame, n_items: int) -> DataFrame:
     return _terms(hashed).groupBy("term").agg(idf.alias("idf"))
 
 
-def _index(members: DataFrame, idf: DataFrame, mean_length: float) -> leaks.ItemIndex | None:
+def _index(
+    members: DataFrame, idf: DataFrame, mean_length: float, ngram: int
+) -> leaks.ItemIndex | None:
     """The index of one bounded shard of items, weighted by the statistics of all of them."""
     items = members.select("item", "question", "answer").toArrow().sort_by("item")
     weights = idf.join(_terms(members).distinct(), "term").toArrow()
     terms, order = np.unique(weights["term"].to_numpy().view(np.uint64), return_index=True)
     statistics = Statistics(terms, weights["idf"].to_numpy()[order], mean_length)
-    return leaks.ItemIndex(items, statistics) if len(items) else None
+    return leaks.ItemIndex(items, statistics, ngram) if len(items) else None

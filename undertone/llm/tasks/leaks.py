@@ -1,6 +1,7 @@
 """Retrieving test items for the passages of documents, and verifying their overlap."""
 
 from collections.abc import Iterator
+from functools import cache, partial
 from operator import itemgetter
 
 import numpy as np
@@ -38,20 +39,24 @@ def word_hashes(texts: pa.Array) -> pa.Array:
 class ItemIndex:
     """Test items, given as ``item`` keys with the word hashes of ``question`` and ``answer``."""
 
-    def __init__(self, items: pa.Table, statistics: Statistics):
+    def __init__(self, items: pa.Table, statistics: Statistics, ngram: int):
         self._keys = items["item"].to_pylist()
         self._questions, self._answers = (_lists(items[name]) for name in ("question", "answer"))
+        self._grams = [
+            [_grams_of(part, ngram) for part in parts]
+            for parts in zip(self._questions, self._answers)
+        ]
         # Entries of like size have like impacts, which keeps the maxima of their blocks tight.
         entries = sorted(self._entries(), key=lambda entry: len(entry[1]))
         self._owners, words = zip(*entries)
         self._index = Bm25Index(list(words), statistics)
 
-    def matches(self, min_score: float, ngram: int, batches: Batches) -> Batches:
+    def matches(self, min_score: float, batches: Batches) -> Batches:
         """For documents ``(doc_id, text)``, the best overlap of each item retrieved for them."""
         for batch in batches:
             best = {}
             for part in text_slices(batch["text"]):
-                for match in self._search(batch[part], min_score, ngram):
+                for match in self._search(batch[part], min_score):
                     best[match[:2]] = max(best.get(match[:2], match), match, key=_OVERLAP_AND_SCORE)
             if best:
                 yield pa.record_batch(list(map(list, zip(*best.values()))), schema=MATCHES)
@@ -64,7 +69,7 @@ class ItemIndex:
                 for entry in np.array_split(words, (len(words) - 1) // ENTRY_WORDS + 1):
                     yield item, entry
 
-    def _search(self, documents: pa.RecordBatch, min_score: float, ngram: int) -> Iterator[tuple]:
+    def _search(self, documents: pa.RecordBatch, min_score: float) -> Iterator[tuple]:
         words = split_words(documents["text"])
         sizes = np.bincount(words.rows, minlength=len(documents))
         n_passages = np.maximum((sizes - 1) // ENTRY_WORDS, 1)
@@ -80,26 +85,34 @@ class ItemIndex:
             np.concatenate([terms[opens], terms[closes]]),
             min_score,
         )
-        doc_ids = documents["doc_id"].to_pylist()
+        doc_ids, grams = documents["doc_id"].to_pylist(), cache(partial(ngram_hashes, words.hashes))
         for passage, entry, score in hits:
-            row, item = np.searchsorted(first_passages, passage, "right") - 1, self._owners[entry]
+            row, item = first_passages.searchsorted(passage, "right") - 1, self._owners[entry]
             question, answer = self._questions[item], self._answers[item]
             first = (passage - first_passages[row]) * ENTRY_WORDS
             length = len(question) + len(answer)
-            text = words.hashes[first_words[row] : first_words[row] + sizes[row]]
-            around = text[max(first - length, 0) : first + 2 * ENTRY_WORDS + length]
-            asked, answered = (_quoted(part, around, ngram) for part in (question, answer))
-            shares = asked / max(len(question), 1), answered / max(len(answer), 1)
-            yield doc_ids[row], self._keys[item], first, score, *shares, (asked + answered) / length
-
-
-def _quoted(words: np.ndarray, text: np.ndarray, ngram: int) -> int:
-    """How many of the words lie in an n-gram that the text has too; fewer words must all match."""
-    n = min(ngram, len(words))
-    if not n:
-        return 0
-    shared = np.isin(ngram_hashes(words, n), ngram_hashes(text, n))
-    return np.count_nonzero(np.convolve(shared, np.ones(n)))
+            start = first_words[row] + max(first - length, 0)
+            stop = first_words[row] + min(first + 2 * ENTRY_WORDS + length, sizes[row])
+            asked, answered = (
+                _quoted(own, grams(n)[start : max(stop - n + 1, start)], n)
+                for n, own in self._grams[item]
+            )
+            if quoted := asked + answered:
+                shares = asked / max(len(question), 1), answered / max(len(answer), 1)
+                yield doc_ids[row], self._keys[item], first, score, *shares, quoted / length
+
+
+def _grams_of(words: np.ndarray, ngram: int) -> tuple[int, np.ndarray]:
+    """The size and the hashes of a text's n-grams. A shorter text is its own."""
+    n = min(ngram, max(len(words), 1))
+    return n, ngram_hashes(words, n)
+
+
+def _quoted(own: np.ndarray, around: np.ndarray, n: int) -> int:
+    """How many words lie in one of a text's n-grams that is also ``around`` a passage."""
+    present = set(around.tolist())
+    shared = (start for start, gram in enumerate(own.tolist()) if gram in present)
+    return len({start + further for start in shared for further in range(n)})
 
 
 def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:

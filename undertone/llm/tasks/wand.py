@@ -9,9 +9,9 @@ from undertone.llm.tasks.arrays import bounded_slices, owners, ranges, run_heads
 from undertone.llm.tasks.words import HashIndex
 
 K1, B = 1.2, 0.75
-BLOCK_ENTRIES = 8
+BLOCK_ENTRIES = 4
 # The passages searched together may touch about this many blocks of posting lists.
-MAX_BLOCK_VISITS = 2**18
+MAX_BLOCK_VISITS = 2**17
 
 
 class Statistics(NamedTuple):
