@@ -19,6 +19,7 @@ DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "double": "DOUBLE",
     "boolean": "BOOLEAN",
+    "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
     "decimal(38,0)": "DECIMAL(38,0)",
     "array<string>": "VARCHAR[]",
