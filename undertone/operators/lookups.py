@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from undertone.columns import POST_KEY, quoted
 
@@ -65,7 +65,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, strings and arrays of numbers."""
+    """The size in memory of a table of numbers, strings, and arrays of numbers or their structs."""
     row_bytes = " + ".join(map(_field_bytes, table.schema.fields))
     return table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {row_bytes})").first()[0] or 0
 
@@ -74,7 +74,9 @@ def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"16 + coalesce(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size({quoted(field.name)}), 0)"
+        element = field.dataType.elementType
+        width = 8 * (len(element) + 2) if isinstance(element, StructType) else 8
+        return f"24 + {width} * coalesce(array_size({quoted(field.name)}), 0)"
     return "8"
 
 
