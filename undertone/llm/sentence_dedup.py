@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from undertone.llm.groups import join_summary, merge_intervals, summarize
 from undertone.llm.tables import one_row_per_id, working_space
 from undertone.llm.text import sentences, word_count
+from undertone.operators.lookups import broadcast_if_small
 from undertone.sources.storage import stage
 
 # Two hashes give 96 bits, so that not even trillions of spans collide by chance.
@@ -40,7 +41,7 @@ def remove_repeated_sentences(
     staying = F.array_except(F.sequence(F.lit(0), F.size("sentences") - 1), gone)
     rest = F.array_join(F.transform(staying, lambda number: F.get("sentences", number)), "")
     return (
-        unique.join(removals, "doc_id", "left")
+        unique.join(broadcast_if_small(removals), "doc_id", "left")
         .select(
             "doc_id",
             sentences("text").alias("sentences"),
