@@ -14,9 +14,10 @@ from undertone.llm.sentence_dedup import remove_repeated_sentences
 from undertone.llm.simhash import simhash_components
 from undertone.llm.suffix_dedup import remove_repeated_bytes
 from undertone.llm.tables import read_table
-from undertone.llm.token_store import ids_crc32, write_tokens
+from undertone.llm.token_store import SMALL_BATCHES, ids_crc32, write_tokens
 from undertone.llm.toxicity import ToxicityModel, fit_toxicity
-from undertone.sources.storage import scratch_folder
+from undertone.session import default_settings
+from undertone.sources.storage import scratch_folder, stage
 from undertone.sources.tables import spread
 
 # The labels of one fold are held out: (number of folds, that fold).
@@ -115,7 +116,8 @@ def stored_token_digests(
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     path = output_dir or scratch_folder(documents.sparkSession, "tokens")
     stored = write_tokens(documents, path, tokenizer, END_ID).documents()
-    return stored.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        return stage(stored.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

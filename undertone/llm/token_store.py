@@ -13,12 +13,18 @@ from undertone.llm.tasks import tokens
 from undertone.llm.text import readable
 from undertone.operators.lookups import join_lookup
 from undertone.operators.ranking import sum_before
+from undertone.session import default_settings
 
 TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 MANIFEST_SCHEMA = (
     "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, shard_tokens bigint,"
     " shard_start bigint"
 )
+# A document has thousands of ids, so batches of Spark's usual sizes take hundreds of megabytes.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 # Steps of a tokenizer's definition that never look across white space, and those that drop it and
 # part letters from punctuation.
@@ -121,16 +127,16 @@ def write_tokens(
     shared = spark.sparkContext.broadcast(
         {"definition": json.dumps(definition), "by_word": encodes_words_alone(definition)}
     )
-    (
+    encoded = (
         documents.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", readable("text"))
         .mapInArrow(partial(tokens.encode_shard, shared, end_id), TOKENS_SCHEMA)
-        .write.options(**layout.options())
-        .parquet(f"{path}/tokens")
     )
+    with default_settings(spark, SMALL_BATCHES):
+        encoded.write.options(**layout.options()).parquet(f"{path}/tokens")
     shared.destroy()
     _write_manifest(spark, path)
     return TokenStore(spark, path)
