@@ -231,11 +231,15 @@ class PredictionFeed(TokenFeed):
 
     term_weights: DataFrame
 
+    @cached_property
+    def _scorer(self) -> scoring.Scorer:
+        return scoring.Scorer(self.term_weights)
+
     def _changes(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.drop("clean_text"), POST_KEY)
 
     def _store(self, changes: DataFrame, batch: int) -> None:
-        self.table.upsert(scoring.score_posts(changes, self.term_weights), batch)
+        self.table.upsert(self._scorer.apply(changes), batch)
 
 
 @dataclass

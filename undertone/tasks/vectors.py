@@ -1,4 +1,4 @@
-"""Counting the terms of a partition's posts against broadcast vocabularies."""
+"""Counting and weighing the terms of a partition's posts against broadcast tables of terms."""
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,24 @@ def count_terms(vocabularies: Broadcast, no_terms: pa.Table, batches: Batches) -
         )
 
 
+def sum_weights(models: Broadcast, no_terms: pa.Table, batches: Batches) -> Batches:
+    """Replace ``terms`` and their ``amounts`` by the dot product with each column of weights.
+
+    ``models`` maps a corpus to its table of ``term`` and weights, for which ``no_terms`` stands in.
+    """
+    for corpus, posts in by_corpus(batches):
+        model = models.value.get(corpus, no_terms)
+        rows = _find(posts["terms"].flatten(), model["term"])
+        known = rows >= 0
+        owners = pc.list_parent_indices(posts["terms"]).to_numpy()[known]
+        amounts = posts["amounts"].flatten().to_numpy()[known]
+        totals = posts.drop_columns(["terms", "amounts"])
+        for name in model.drop_columns(["corpus", "term"]).column_names:
+            sums = np.bincount(owners, model[name].to_numpy()[rows[known]] * amounts, len(posts))
+            totals = totals.append_column(name, pa.array(sums, pa.float64()))
+        yield totals
+
+
 def _find(tokens: pa.Array, terms: pa.ChunkedArray) -> np.ndarray:
     """Each token's place among the terms, or -1.
 
