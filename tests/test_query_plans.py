@@ -1,10 +1,12 @@
 """The physical plans have the shape that large inputs need."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from undertone.operators import auc, features, lookups, metrics, preparation
+from undertone.operators import auc, features, lookups, metrics, preparation, scoring
 from undertone.plans import ingestion
 from undertone.plans.inputs import Corpora, Inputs
+from undertone.session import default_settings
 from undertone.streaming.state import first_deliveries
 
 
@@ -77,3 +79,31 @@ def test_auc_ranks_scores_in_ranges_from_one_scan(inputs, plan_of):
     assert "rangepartitioning" in plan
     assert plan.count("FileScan") == 1
     assert "Join" not in plan and "SinglePartition" not in plan
+    assert "Exchange" not in plan[plan.index("MapInArrow") : plan.index("Exchange range")]
+
+
+def test_scoring_shuffles_nothing_and_agrees_with_the_salted_join(inputs, plan_of, monkeypatch):
+    posts = Corpora.fit(inputs.prepared()).posts
+    weights = scoring.term_weights(inputs.table("saved_classifier"), inputs.table("saved_terms"))
+    shipped = scoring.score_posts(posts, weights)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    joined = scoring.score_posts(posts, weights)
+    assert "Exchange" not in plan_of(shipped) and "_salt" in plan_of(joined)
+    expected = [pytest.approx(tuple(row), abs=1e-12) for row in sorted(joined.collect())]
+    assert [tuple(row) for row in sorted(shipped.collect())] == expected
+
+
+def test_a_long_word_list_divides_a_hot_post_among_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_INLINE_WORDS", 0)
+    monkeypatch.setattr(lookups, "HOT_DELIVERIES", 100)
+    posts = spark.range(800, numPartitions=16).selectExpr(
+        "'teal' AS corpus", "id * (id % 2) AS doc_id", "array('the', 'vote') AS words"
+    )
+    listed = spark.sql("SELECT 'the' AS word")
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, unbroadcast):
+        matched, is_listed = lookups.word_membership(posts, F.col("words"), listed)
+        found = matched.select("doc_id", F.filter("words", is_listed), F.spark_partition_id())
+        rows = found.collect()
+    assert [words for _, words, _ in rows] == [["the"]] * 800
+    assert len({task for doc_id, _, task in rows if doc_id == 0}) > 4

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from undertone.columns import POST_KEY, quoted
+from undertone.sources.storage import stage
 
 # Broadcasts of terms and models spare a skewed shuffle. Those of posts only spare an even one.
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -19,6 +20,8 @@ MAX_SMALL_SIDE_BYTES = 32 * 2**20
 MAX_INLINE_WORDS = 50_000
 SALTS = 32
 BUCKETS_PER_WORD = 2
+# A post delivered more often than this is divided among several tasks of a join.
+HOT_DELIVERIES = 100_000
 
 _ROW_OVERHEAD_BYTES = 48
 
@@ -134,4 +137,22 @@ def _join_entries(posts: DataFrame, words: Column, table: DataFrame) -> WordLook
         .groupBy(*POST_KEY)
         .agg(F.map_from_entries(F.collect_set(F.struct("word", "entry"))).alias("_entries"))
     )
-    return posts.join(entries, POST_KEY, "left"), lambda word: F.try_element_at("_entries", word)
+    return _join_deliveries(posts, entries), lambda word: F.try_element_at("_entries", word)
+
+
+def _join_deliveries(posts: DataFrame, per_post: DataFrame) -> DataFrame:
+    """Left join on the post. Its deliveries are equal rows, so their partition salts a hot one."""
+    hot = stage(
+        posts.groupBy(*POST_KEY)
+        .count()
+        .where(F.col("count") > HOT_DELIVERIES)
+        .select(*POST_KEY, F.lit(SALTS).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_lookup(side, hot, POST_KEY, "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(per_post, F.explode(F.sequence(F.lit(0), salts - 1)))
+    deliveries = salted(posts, F.spark_partition_id() % salts)
+    return deliveries.join(copies, [*POST_KEY, "_salt"], "left").drop("_salt")
