@@ -83,7 +83,11 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_regions(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches of windows whose anchors recur, with their bytes and their least anchor."""
+    """The stretches of windows whose anchors recur, with their bytes and a ``home`` to sort by.
+
+    Related regions share their least anchor. That is lower the longer a region is, so it is hashed
+    again to keep the long regions from gathering in the first range.
+    """
     pieces = _pieces(texts, window)
     anchor = partial(byte_windows.anchor_segments, window)
     with working_space(texts.sparkSession) as keep:
@@ -101,7 +105,7 @@ def _suspect_regions(texts: DataFrame, window: int) -> DataFrame:
             with_stretch(suspects, ["doc_id", "base"])
             .groupBy("doc_id", "base", "stretch")
             .agg(
-                F.min("anchor").alias("home"),
+                F.xxhash64(F.min("anchor")).alias("home"),
                 F.min("start").alias("start"),
                 (F.max("end") - F.min("start") + window - 1).alias("size"),
                 F.collect_list(F.struct("start", "end", "anchor", "n_windows")).alias("segments"),
