@@ -10,6 +10,7 @@ from undertone.functions.arrays import argmax
 from undertone.operators import auc, metrics
 from undertone.plans.evaluation import RUN
 from undertone.plans.evaluation_sql import MULTICLASS_AUC
+from undertone.session import default_settings
 
 SCHEMA = "run int, feature_set string, doc_id long, sentiment_index int, probability array<double>"
 
@@ -61,6 +62,17 @@ def test_auc_of_uneven_classes_over_many_ranges(spark, many_partitions):
     assert_rows(auc.approx_multiclass_auc(scores, ["run"]), expected, 0.003)
 
 
+def test_auc_is_exact_when_runs_end_anywhere_in_a_batch(spark):
+    draw = np.random.default_rng(3)
+    labels = draw.choice(3, 200)
+    runs = {name: noisy_scores(labels, skill, draw) for name, skill in [(None, 0.5), ("tfidf", 2)]}
+    nameless, named = (scores_frame(spark, labels, scores, name) for name, scores in runs.items())
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "500"}):
+        found = auc.multiclass_auc(nameless.union(named), ["feature_set"]).collect()
+    expected = {name: brute_force_auc(labels, scores) for name, scores in runs.items()}
+    assert {row.feature_set: row.auc for row in found} == pytest.approx(expected)
+
+
 def test_f1_is_that_of_mllib(spark):
     draw = np.random.default_rng(2)
     labels = draw.choice(2, 300)
