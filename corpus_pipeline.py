@@ -64,8 +64,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     store = output_dir or scratch_folder(spark, "tokens")
-    with working_space(spark):
+    with working_space(spark) as keep_result:
         for _, function in filters:
             with working_space(spark) as keep:
                 docs = keep(function(spark, spread(docs), sf_dir))
-        return last(spark, docs, sf_dir, store)
+        return keep_result(last(spark, docs, sf_dir, store))
