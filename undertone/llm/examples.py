@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from undertone.llm.tables import one_row_per_id
 from undertone.llm.text import readable
 from undertone.operators.lookups import broadcast_if_small
 from undertone.sources.storage import stage
@@ -17,7 +18,8 @@ def labelled_examples(
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null included, and labels
     of absent documents are ignored. Copies of a text count once, so that they cannot outweigh the
-    rest, and null texts are empty. Only the ids of the other documents are shuffled.
+    rest, and null texts are empty. Ids follow ``one_row_per_id``, so a repeated one brings a single
+    text. Only the ids of the other documents are shuffled.
     """
     sample = (
         labels.where(F.col("label").isin(0, 1))
@@ -27,9 +29,10 @@ def labelled_examples(
         .orderBy(F.xxhash64("doc_id"), "label")
         .limit(max_examples)
     )
+    picked = broadcast_if_small(stage(sample))
     return (
-        documents.select("doc_id", "text")
-        .join(broadcast_if_small(stage(sample)), "doc_id")
+        one_row_per_id(documents.select("doc_id", "text").join(picked, "doc_id", "semi"))
+        .join(picked, "doc_id")
         .select(readable("text").alias("text"), "label")
         .distinct()
     )
