@@ -1,9 +1,11 @@
 """The physical plans have the shape that large inputs need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from undertone.operators import auc, features, lookups, metrics, preparation, scoring
+from undertone.operators import auc, coherence, features, lookups, metrics, preparation, scoring
 from undertone.plans import ingestion
 from undertone.plans.inputs import Corpora, Inputs
 from undertone.session import default_settings
@@ -107,3 +109,14 @@ def test_a_long_word_list_divides_a_hot_post_among_tasks(spark, many_partitions,
         rows = found.collect()
     assert [words for _, words, _ in rows] == [["the"]] * 800
     assert len({task for doc_id, _, task in rows if doc_id == 0}) > 4
+
+
+def test_coherence_keeps_no_group_per_post_and_topic(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(coherence, "stage", lambda rows: rows, raising=False)
+    top = spark.range(6).selectExpr(
+        "'c' AS corpus", "2 AS k", "id % 2 AS topic", "int(id / 2 + 1) AS rank", "hex(id) AS term"
+    )
+    posts = spark.range(9).selectExpr("'c' AS corpus", "id AS doc_id", "array('0', '2') AS tokens")
+    plan = plan_of(coherence.topic_coherence(top, posts))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not any("doc_id" in keys and "topic" in keys for keys in groupings)

@@ -1,11 +1,14 @@
 """Topic coherence after Mimno et al. (2011): do a topic's top terms occur in the same posts?"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from undertone.columns import POST_KEY, TERM_KEY, TOPIC_KEY
 from undertone.operators.lookups import join_lookup
 from undertone.settings import TOP_TERMS
+from undertone.sources.storage import stage
+
+_PAIR_KEY = ["corpus", "low", "high"]
 
 
 def topic_coherence(top_terms: DataFrame, posts: DataFrame, n: int = TOP_TERMS) -> DataFrame:
@@ -14,49 +17,44 @@ def topic_coherence(top_terms: DataFrame, posts: DataFrame, n: int = TOP_TERMS)
     ``D`` counts the posts that hold the terms, and ``a`` is the term with the lower ``rank``. Terms
     in no post are left out. ``top_terms`` is read several times, so stage it.
     """
-    ranked = top_terms.where(F.col("rank") <= n).select(*TOPIC_KEY, "rank", "term")
-    ranks = range(1, n + 1)
-
-    def holds(rank: Column) -> Column:
-        return F.bit_get(F.get("held", F.shiftright(rank, 6)), rank % 64)
-
-    by_term = (
-        _term_sets(ranked, posts, n)
-        .withColumn("rank", F.explode(F.lit(list(ranks))))
-        .where(holds(F.col("rank")) == 1)
-        .groupBy(*TOPIC_KEY, "rank")
-        .agg(
-            F.sum("n_posts").alias("alone"),
-            F.array(*[F.sum(holds(F.lit(b)) * F.col("n_posts")) for b in ranks]).alias("together"),
-        )
-    )
-    later = Window.partitionBy(*TOPIC_KEY).orderBy("rank").rowsBetween(1, n)
-    together = F.element_at("together", F.col("partner"))
+    ranked = top_terms.where(F.col("rank") <= n).select(*TOPIC_KEY, "rank", "term").distinct()
+    counts = stage(_pair_counts(ranked.select(*TERM_KEY).distinct(), posts))
+    alone = counts.where("low = high").selectExpr("corpus", "low AS term", "n_posts AS alone")
+    later = Window.partitionBy(*TOPIC_KEY).orderBy("rank").rangeBetween(1, n)
     scores = (
-        by_term.withColumn("partners", F.collect_list("rank").over(later))
+        ranked.join(alone, TERM_KEY)
+        .withColumn("partners", F.collect_list("term").over(later))
         .withColumn("partner", F.explode("partners"))
+        .withColumns({"low": F.least("term", "partner"), "high": F.greatest("term", "partner")})
+        .join(counts, _PAIR_KEY, "left")
+        .fillna(0, "n_posts")
         .groupBy(*TOPIC_KEY)
         .agg(
             F.count("*").cast("int").alias("n_pairs"),
-            F.avg(F.log((together + 1) / F.col("alone"))).alias("coherence"),
+            F.avg(F.log((F.col("n_posts") + 1) / F.col("alone"))).alias("coherence"),
         )
     )
     return ranked.select(*TOPIC_KEY).distinct().join(scores, TOPIC_KEY, "left").fillna(0, "n_pairs")
 
 
-def _term_sets(ranked: DataFrame, posts: DataFrame, n: int) -> DataFrame:
-    """Count the posts by topic and the set of its terms they hold, as the bit masks ``held``."""
-    bits = [f"if(rank div 64 = {m}, shiftleft(1L, rank % 64), 0L)" for m in range(n // 64 + 1)]
-    # Shuffling whole posts first is cheaper than shuffling a row per post and topic later.
-    terms = (
+def _pair_counts(terms: DataFrame, posts: DataFrame) -> DataFrame:
+    """``n_posts`` for every two of the terms, ``low`` <= ``high``, that some post holds together.
+
+    All topics share these counts, so a task keeps a number per pair, however many posts it has.
+    """
+    # Shuffling whole posts first is cheaper than shuffling a row per post and term later.
+    tokens = (
         posts.select(*POST_KEY, "tokens")
         .repartition(*POST_KEY)
         .select(*POST_KEY, F.explode(F.array_distinct("tokens")).alias("term"))
     )
+    from_low = F.slice("held", F.col("place") + 1, F.array_size("held"))
     return (
-        join_lookup(terms, ranked, TERM_KEY)
-        .groupBy(*TOPIC_KEY, "doc_id")
-        .agg(F.array(*[F.bit_or(F.expr(bit)) for bit in bits]).alias("held"))
-        .groupBy(*TOPIC_KEY, "held")
+        join_lookup(tokens, terms, TERM_KEY, "semi")
+        .groupBy(*POST_KEY)
+        .agg(F.sort_array(F.collect_set("term")).alias("held"))
+        .select("corpus", "held", F.posexplode("held").alias("place", "low"))
+        .select("corpus", "low", F.explode(from_low).alias("high"))
+        .groupBy(*_PAIR_KEY)
         .agg(F.count("*").alias("n_posts"))
     )
