@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from undertone.columns import POST_KEY, TERM_KEY
 from undertone.functions.text import bag_of_words
-from undertone.operators.lookups import fits_broadcast, join_lookup, join_salted
+from undertone.operators.lookups import fits_broadcast, join_lookup, join_salted, join_shuffled
 from undertone.operators.ranking import top_n
 from undertone.sources.storage import share, stage
 from undertone.tasks.vectors import count_terms
@@ -183,7 +183,7 @@ def lookup_terms(rows: DataFrame, vocabulary: DataFrame, salt_by: str | None = N
     if salt_by:
         named = join_lookup(rows, terms, key, "left", salt_by)
     else:
-        named = rows.join(terms, key, "left")
+        named = join_shuffled(rows, terms, key, "left")
     after = rows.columns.index("term_id") + 1
     return named.select(*rows.columns[:after], "term", *rows.columns[after:])
 
