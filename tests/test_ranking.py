@@ -1,6 +1,7 @@
 """Rankings and running totals over groups that span many partitions."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -59,6 +60,21 @@ def test_a_hot_group_is_cut_into_even_ranges(frame, many_partitions):
     assert sizes.agg(F.max("count")).first()[0] < GROUP_SIZES["hot"] / 4
 
 
+@pytest.mark.parametrize(
+    "number",
+    [
+        lambda frame: ranking.totals_before(frame, ["group"], ["id"], {"rank": F.lit(1)}),
+        lambda frame: ranking.top_n(frame, ["group"], ["id"], GROUP_SIZES["hot"]),
+    ],
+    ids=["totals_before", "top_n"],
+)
+def test_no_task_numbers_more_than_one_range(frame, many_partitions, number):
+    numbered = number(frame).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in numbered)
+    assert len(numbered) == sum(GROUP_SIZES.values())
+    assert len(sizes) == 8 and max(sizes.values()) < 1.5 * len(numbered) / 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_salted_lookup_equals_a_plain_join(spark, frame, monkeypatch, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("absent", 3)], "group string, v int")

@@ -83,7 +83,10 @@ def sum_before(amount: Column, window: WindowSpec) -> Column:
 def _split_into_ranges(
     rows: DataFrame, groups: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, WindowSpec]:
-    """The rows ``in_ranges``, each with the totals of its group's earlier ranges."""
+    """The rows ``in_ranges``, each with the totals of its group's earlier ranges.
+
+    Every range gets a task of its own. A shuffle by hash would give several to some tasks.
+    """
     range_key = [*groups, "_range"]
     ranged = stage(in_ranges(rows, groups, order))
     ranges_of_group = Window.partitionBy(*groups).orderBy("_range")
@@ -92,4 +95,7 @@ def _split_into_ranges(
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .withColumns({name: sum_before(F.col(name), ranges_of_group) for name in amounts})
     )
-    return ranged.join(offsets, range_key), Window.partitionBy(*range_key).orderBy(*order)
+    n_ranges = (ranged.agg(F.max("_range")).first()[0] or 0) + 1
+    ranged, offsets = (side.repartitionById(n_ranges, "_range") for side in (ranged, offsets))
+    joined = ranged.join(offsets.hint("shuffle_hash"), range_key)
+    return joined, Window.partitionBy(*range_key).orderBy(*order)
